@@ -6,6 +6,7 @@ variable ``TEST_DATA_DIR``.
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -63,6 +64,8 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 9) if math.isfinite(v) else v
     if isinstance(v, list):
