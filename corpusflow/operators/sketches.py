@@ -17,14 +17,15 @@ from corpusflow.operators.extend import ship_code
 BROADCAST_ROWS = 200_000
 
 
-def approx_distinct(df: DataFrame, *cols: str, rsd: float = 0.005) -> DataFrame:
-    """One row ``estimate``: HyperLogLog++ estimate of the distinct values of ``cols``.
+def approx_distinct(df: DataFrame, *cols: str, lg_k: int = 16) -> DataFrame:
+    """One row ``estimate``: HyperLogLog estimate of the distinct values of ``cols``.
 
-    With ``rsd = 0.005`` the standard error is half a percent (2**16 registers per
-    partial aggregate, merged map-side), so 2% is about four standard errors.
+    Each task builds a sketch of ``2**lg_k`` registers and the sketches are merged;
+    with ``lg_k = 16`` the relative standard error is about 0.4%, so 2% is five
+    standard errors.  Several columns are hashed together to one 64-bit value.
     """
-    key = F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
-    return df.agg(F.approx_count_distinct(key, rsd).cast("double").alias("estimate"))
+    key = F.col(cols[0]) if len(cols) == 1 else F.xxhash64(*cols)
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias("estimate"))
 
 
 def count_min_table(df: DataFrame, col: str, eps: float, delta: float, seed: int = 17) -> DataFrame:

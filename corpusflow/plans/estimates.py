@@ -23,13 +23,13 @@ def folded_alnum_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated number of distinct case-sensitive tokens (HyperLogLog++)."""
+    """Estimated number of distinct case-sensitive tokens (HyperLogLog sketch)."""
     toks = X.boundary_tokens(corpus_lines(spark, tables, "file_id"))
     return SK.approx_distinct(toks, "token")
 
 
 def approx_distinct_bigrams(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated number of distinct clean adjacent pairs (HyperLogLog++)."""
+    """Estimated number of distinct clean adjacent pairs (HyperLogLog sketch)."""
     pairs = X.clean_pairs(corpus_lines(spark, tables, "file_id"))
     return SK.approx_distinct(pairs, "word", "next_word")
 

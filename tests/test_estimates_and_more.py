@@ -78,3 +78,21 @@ def test_language_quality_on_held_out_files(spark):
     for f in files:
         by_body.setdefault(f.body, set()).add(pred[f.file_id])
     assert all(len(v) == 1 for v in by_body.values())
+
+
+def test_link_prediction_ranks_held_out_friendships(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from corpusflow.plans.link_prediction import link_scores
+
+    undirected, _ = FR.graph(spark, sf001)
+    lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
+    test_flag = F.pmod(F.xxhash64(lo, hi, F.lit(99)), F.lit(10)) == 0
+    held = undirected.where(test_flag & (F.col("src") < F.col("dst"))).select(
+        F.col("src").alias("user_a"), F.col("dst").alias("user_b"), F.lit(1.0).alias("label")
+    )
+    scores = link_scores(undirected.where(~test_flag), seed=5)
+    judged = scores.join(held, ["user_a", "user_b"], "left").fillna(0.0, ["label"])
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(judged)
+    assert auc > 0.7
