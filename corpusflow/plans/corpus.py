@@ -297,6 +297,14 @@ def identity_line_dump(spark: SparkSession, tables: str, output: str | None = No
     )
 
 
+def identity_dump_files(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+    """The identity job over text files: every line of every input file with its
+    byte offset, written as ``offset<TAB>line`` in offset order (ties by line)."""
+    files = io.read_text_files(spark, *inputs)
+    lines = file_lines_with_offsets(files, key="path")
+    lines.orderBy("offset", "line").select(io.kv_line("offset", "line")).write.mode("errorifexists").text(output)
+
+
 def sharded_word_count_export(
     spark: SparkSession, tables: str, output: str | None = None, shards: int = 8
 ) -> DataFrame:
@@ -428,8 +436,8 @@ TEXT_LINES_SQL = f"WITH {_FILE_LINES_SQL} SELECT file_id, line_no::BIGINT AS lin
 
 LINE_OFFSETS_SQL = f"""WITH {_FILE_LINES_SQL}
 SELECT file_id,
-       (bom + coalesce(sum(strlen(line) + coalesce(length(brks[line_no]), 0)) OVER (
-            PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT
+       (CASE WHEN line_no = 1 THEN 0 ELSE bom + coalesce(sum(strlen(line) + coalesce(length(brks[line_no]), 0)) OVER (
+            PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) END)::BIGINT
          AS "offset",
        line
 FROM lines"""
@@ -512,16 +520,16 @@ r AS (SELECT word, row_number() OVER (PARTITION BY word ORDER BY n DESC, next_wo
 SELECT word, rank, next_word, n FROM r WHERE rank <= 10"""
 
 IDENTITY_LINE_DUMP_SQL = f"""WITH {_FILE_LINES_SQL}
-SELECT (bom + coalesce(sum(strlen(line) + coalesce(length(brks[line_no]), 0)) OVER (
-            PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT
+SELECT (CASE WHEN line_no = 1 THEN 0 ELSE bom + coalesce(sum(strlen(line) + coalesce(length(brks[line_no]), 0)) OVER (
+            PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) END)::BIGINT
          AS "offset",
        line
 FROM lines"""
 
 DIRECTORY_UNION_LINES_SQL = f"""WITH {_FILE_LINES_SQL}
 SELECT path,
-       (bom + coalesce(sum(strlen(line) + coalesce(length(brks[line_no]), 0)) OVER (
-            PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT
+       (CASE WHEN line_no = 1 THEN 0 ELSE bom + coalesce(sum(strlen(line) + coalesce(length(brks[line_no]), 0)) OVER (
+            PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) END)::BIGINT
          AS "offset",
        line
 FROM lines WHERE dir IN ('/corpus/plays', '/corpus/cuentos')"""

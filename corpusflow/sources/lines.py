@@ -26,21 +26,23 @@ def file_lines(files: DataFrame, *carry: str, spread: bool = True) -> DataFrame:
     return lines
 
 
-def file_lines_with_offsets(files: DataFrame, *carry: str) -> DataFrame:
+def file_lines_with_offsets(files: DataFrame, *carry: str, key: str = "file_id") -> DataFrame:
     """Lines of each body with the UTF-8 byte offset at which each line starts.
 
-    Offsets start at 0 in each file and count terminators (CRLF is two bytes) and a
-    leading BOM's three bytes.  The running sum is a window per ``file_id``; the body
+    Offsets start at 0 in each file and count terminators (CRLF is two bytes); a
+    leading BOM is not part of the first line (offset 0) but its three bytes count
+    in the offsets of every later line.  The running sum is a window per ``file_id``; the body
     rows are hashed by ``file_id`` first so the window needs no second shuffle.
     """
     n = default_parallelism(files.sparkSession)
-    keyed = files.select("file_id", *[c for c in carry if c != "file_id"], "body")
+    rest = [c for c in carry if c != key]
+    keyed = files.select(key, *rest, "body")
     if keyed.rdd.getNumPartitions() < n:
-        keyed = keyed.repartition(n, "file_id")
+        keyed = keyed.repartition(n, key)
     body = F.col("body")
     exploded = keyed.select(
-        "file_id",
-        *[c for c in carry if c != "file_id"],
+        key,
+        *rest,
         F.when(body.startswith(T.BOM), F.lit(3)).otherwise(F.lit(0)).alias("_bom"),
         F.posexplode(F.arrays_zip(T.body_lines(body).alias("line"), T.body_breaks(body).alias("brk"))).alias(
             "_pos", "_lb"
@@ -51,12 +53,15 @@ def file_lines_with_offsets(files: DataFrame, *carry: str) -> DataFrame:
         F.col("_lb.line").alias("line"),
         (F.octet_length(F.col("_lb.line")) + F.coalesce(F.length(F.col("_lb.brk")), F.lit(0))).alias("_span"),
     )
-    before = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     return exploded.select(
-        "file_id",
-        *[c for c in carry if c != "file_id"],
+        key,
+        *rest,
         "line_no",
-        (F.col("_bom") + F.coalesce(F.sum("_span").over(before), F.lit(0))).cast("long").alias("offset"),
+        F.when(F.col("line_no") == 1, F.lit(0))
+        .otherwise(F.col("_bom") + F.coalesce(F.sum("_span").over(before), F.lit(0)))
+        .cast("long")
+        .alias("offset"),
         "line",
     )
 

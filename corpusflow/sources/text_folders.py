@@ -71,9 +71,19 @@ def write_sharded_kv(df: DataFrame, key: str, value: str, path: str, shards: int
     )
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every part file under ``path`` as ``(line)``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Lines of every file under ``paths`` as ``(line)``, as one bag (duplicates kept)."""
+    return spark.read.text(list(paths)).withColumnRenamed("value", "line")
+
+
+def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row ``(path, body)`` per text file under ``paths``.
+
+    Each file is read whole, so the byte offsets of its lines can be computed like
+    those of ``text_files`` bodies; a file must fit in one row.
+    """
+    df = spark.read.text(list(paths), wholetext=True)
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
 def read_kv(spark: SparkSession, path: str) -> DataFrame:
