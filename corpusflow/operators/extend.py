@@ -12,7 +12,6 @@ from typing import Any
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import corpusflow
@@ -55,22 +54,27 @@ def custom_group_reduce(
     keys: Sequence[str],
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
-    combine_buckets: int = 0,
+    combine: bool = False,
 ) -> DataFrame:
     """Apply ``fn`` to all rows of each key; it returns any rows, or none.
 
     A group is handed to ``fn`` as one pandas DataFrame.  When ``fn`` is a combiner
     (its output has the input's schema and reducing partial results gives the same
-    answer, as for sums), ``combine_buckets > 0`` first reduces each key within that
-    many hash buckets of its rows and then reduces the partial results, so a hot key
-    is split over several tasks instead of being loaded by one.
+    answer, as for sums), ``combine=True`` first reduces every key inside each input
+    partition, before the shuffle, so the final call for a key sees at most one row
+    per partition however hot the key is.
     """
     ship_code()
-    if combine_buckets > 0:
-        salted = df.withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), F.lit(combine_buckets)))
-
-        def partial(pdf: pd.DataFrame) -> pd.DataFrame:
-            return fn(pdf.drop(columns=["_bucket"]))
-
-        df = salted.groupBy(*keys, "_bucket").applyInPandas(partial, schema)
+    if combine:
+        names = list(keys)
+
+        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            frames = list(batches)
+            if not frames:
+                return
+            whole = pd.concat(frames, ignore_index=True)
+            for _, group in whole.groupby(names, sort=False, dropna=False):
+                yield fn(group.reset_index(drop=True))
+
+        df = df.mapInPandas(partial, schema)
     return df.groupBy(*keys).applyInPandas(fn, schema)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusflow.session import default_parallelism
 
 
 def table_path(tables: str, name: str) -> str:
@@ -15,16 +14,3 @@ def read_table(spark: SparkSession, tables: str, name: str, *columns: str) -> Da
     """Read one table; naming ``columns`` keeps the Parquet scan to those columns."""
     df = spark.read.parquet(table_path(tables, name))
     return df.select(*columns) if columns else df
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread ``df`` over the cluster when its scan yields too few partitions.
-
-    A table stored as a single Parquet row group is read by one task, which would
-    run all tokenizing of a corpus in one thread.  Large tables have many row groups
-    and keep their scan partitioning, so no shuffle is added for them.
-    """
-    n = default_parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, *keys)
