@@ -40,6 +40,14 @@ BOUNDARY_TOKEN = (
 # at the very ends; Java's $ would also match before a final line separator.
 CLEAN_WORD = r"\A[A-Za-z0-9]+\z"
 
+# A clean pair found in place: a clean piece that starts after whitespace (or at the
+# line start) and is followed by whitespace, then, looked ahead at, a clean piece
+# that ends at whitespace or the line end.  Group 1 is the word, group 2 the next
+# word; matching resumes at the next word, so every adjacent clean pair is found.
+CLEAN_PAIR = (
+    r"(?<![^ \t\x0B\f])([A-Za-z0-9]+)[ \t\x0B\f]+(?=([A-Za-z0-9]+)(?![^ \t\x0B\f]))"
+)
+
 # A token that holds at least one Unicode letter or digit, and its first such
 # character (the token's initial).
 ALNUM_CHAR = r"[\p{L}\p{Nd}]"
@@ -100,6 +108,17 @@ def clean_pairs(tokens: Column) -> Column:
     return F.filter(numbered, lambda p: p["word"].isNotNull() & p["next_word"].isNotNull())
 
 
+def clean_pair_structs(line: Column) -> Column:
+    """Array of struct(word, next_word) of the clean adjacent pairs of a line, in order.
+
+    Equal to ``clean_pairs`` without positions, by two regular-expression scans.
+    """
+    return F.arrays_zip(
+        F.regexp_extract_all(line, F.lit(CLEAN_PAIR), 1).alias("word"),
+        F.regexp_extract_all(line, F.lit(CLEAN_PAIR), 2).alias("next_word"),
+    )
+
+
 def body_lines(body: Column) -> Column:
     """Lines of a file body as an array.
 

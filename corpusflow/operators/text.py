@@ -48,7 +48,14 @@ def whitespace_tokens(lines: DataFrame, by: Sequence[str] = (), positions: bool
 
 
 def clean_pairs(lines: DataFrame, by: Sequence[str] = (), positions: bool = False) -> DataFrame:
-    """One row per clean adjacent pair ``(by..., [pos,] word, next_word)``."""
+    """One row per clean adjacent pair ``(by..., [pos,] word, next_word)``.
+
+    Without positions the pairs come from one regular-expression scan per line,
+    which stays in generated code; with positions the line's pieces are numbered.
+    """
+    if not positions:
+        pairs = lines.select(*by, F.explode(T.clean_pair_structs(F.col("line"))).alias("p"))
+        return pairs.select(*by, F.col("p.word").alias("word"), F.col("p.next_word").alias("next_word"))
     pairs = lines.select(*by, F.explode(T.clean_pairs(T.whitespace_tokens(F.col("line")))).alias("p"))
     cols = [*by] + (["p.pos"] if positions else []) + [F.col("p.word").alias("word"), F.col("p.next_word").alias("next_word")]
     return pairs.select(*cols)
