@@ -74,7 +74,13 @@ def vertices(valid: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def member_pairs(
-    members: DataFrame, group: Sequence[str], member: str, left: str, right: str, split: int = SPLIT
+    members: DataFrame,
+    group: Sequence[str],
+    member: str,
+    left: str,
+    right: str,
+    split: int = SPLIT,
+    rank: str | None = None,
 ) -> DataFrame:
     """All ordered pairs of different members sharing a group: ``(group..., left, right)``.
 
@@ -84,6 +90,9 @@ def member_pairs(
     the right copy likewise over every row, and each pair meets in exactly one cell.
     Only the (few) hot groups are joined back to the members, by broadcast when
     their number is small; other groups keep a 1 x 1 grid and no replication.
+    With ``rank`` (a column of ``members``) only pairs whose left rank is below the
+    right rank are joined, and the rank columns are returned as ``left_rank`` and
+    ``right_rank``.
     """
     sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_s"))
     hot = sizes.where(F.col("_s") > split).select(*group, F.ceil(F.col("_s") / F.lit(split)).cast("int").alias("_b"))
@@ -96,9 +105,20 @@ def member_pairs(
         sized = members.join(side, list(group), "left").withColumn("_b", F.coalesce(F.col("_b"), F.lit(1)))
     cells = F.sequence(F.lit(0), F.col("_b") - 1)
     own = F.pmod(F.xxhash64(F.col(member)), F.col("_b")).cast("int")
-    lhs = sized.select(*group, F.col(member).alias(left), own.alias("_r"), F.explode(cells).alias("_c"))
-    rhs = sized.select(*group, F.col(member).alias(right), F.explode(cells).alias("_r"), own.alias("_c"))
-    return lhs.join(rhs, [*group, "_r", "_c"]).where(F.col(left) != F.col(right)).select(*group, left, right)
+    extra = [F.col(rank).alias("_rank")] if rank else []
+    lhs = sized.select(*group, F.col(member).alias(left), *extra, own.alias("_r"), F.explode(cells).alias("_c"))
+    rhs = sized.select(*group, F.col(member).alias(right), *extra, F.explode(cells).alias("_r"), own.alias("_c"))
+    if rank is None:
+        return lhs.join(rhs, [*group, "_r", "_c"]).where(F.col(left) != F.col(right)).select(*group, left, right)
+    a, b = lhs.alias("l"), rhs.alias("r")
+    cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in [*group, "_r", "_c"]] + [F.col("l._rank") < F.col("r._rank")]
+    return a.join(b, cond).select(
+        *[F.col(f"l.{k}").alias(k) for k in group],
+        F.col(f"l.{left}").alias(left),
+        F.col(f"r.{right}").alias(right),
+        F.col("l._rank").alias("left_rank"),
+        F.col("r._rank").alias("right_rank"),
+    )
 
 
 def friends_of_friends(listed: DataFrame) -> DataFrame:
@@ -164,7 +184,8 @@ def triangle_counts(undirected: DataFrame, verts: DataFrame) -> DataFrame:
 
     Each edge points from the endpoint of lower (degree, id) rank to the higher, so
     every vertex has at most about sqrt(2E) out-edges and a hub never expands its
-    whole neighbourhood.  Wedges ``x -> y, x -> z`` closed by ``y -> z`` are the
+    whole neighbourhood; the wedges of a vertex with many out-edges are still split
+    over a grid of tasks.  Wedges ``x -> y, x -> z`` closed by ``y -> z`` are the
     triangles, each found once.
     """
     deg = degrees(undirected)
@@ -176,12 +197,7 @@ def triangle_counts(undirected: DataFrame, verts: DataFrame) -> DataFrame:
     out = ranked.where(low_first).select(
         F.col("src").alias("x"), F.col("dst").alias("y"), F.struct("dd", "dst").alias("ry")
     )
-    wedges = (
-        out.alias("a")
-        .join(out.alias("b"), "x")
-        .where(F.col("a.ry") < F.col("b.ry"))
-        .select("x", F.col("a.y").alias("y"), F.col("b.y").alias("z"))
-    )
+    wedges = member_pairs(out, ["x"], "y", "y", "z", rank="ry").select("x", "y", "z")
     closing = out.select(F.col("x").alias("y"), F.col("y").alias("z"))
     tri = wedges.join(closing, ["y", "z"], "left_semi")
     per_vertex = (

@@ -82,16 +82,22 @@ def connected_components(undirected: DataFrame, verts: DataFrame, max_rounds: in
 
 
 def hop_distances(undirected: DataFrame, verts: DataFrame, source: int) -> DataFrame:
-    """``(user_id, distance)`` for every vertex reachable from ``source`` (breadth first)."""
+    """``(user_id, distance)`` for every vertex reachable from ``source`` (breadth first).
+
+    Each round's frontier is written once and kept; the visited set is the union of
+    the frontiers, so no round rewrites what earlier rounds found.
+    """
     undirected, verts, store = _inputs(undirected, verts, "hop_distances")
-    start = verts.where(F.col("user_id") == F.lit(source)).select(
-        F.col("user_id"), F.lit(0).alias("distance")
+    frontier = store.pin(
+        verts.where(F.col("user_id") == F.lit(source)).select("user_id", F.lit(0).alias("distance")), keep=True
     )
-    visited = store.pin(start)
-    frontier = visited
+    layers = [frontier]
     depth = 0
     while frontier.count() > 0:
         depth += 1
+        visited = layers[0].select("user_id")
+        for layer in layers[1:]:
+            visited = visited.unionByName(layer.select("user_id"))
         reached = (
             frontier.select(F.col("user_id").alias("src"))
             .join(undirected, "src")
@@ -99,9 +105,12 @@ def hop_distances(undirected: DataFrame, verts: DataFrame, source: int) -> DataF
             .distinct()
             .join(visited, "user_id", "left_anti")
         )
-        frontier = store.pin(reached.select("user_id", F.lit(depth).alias("distance")))
-        visited = store.pin(visited.unionByName(frontier))
-    return visited.select("user_id", F.col("distance").cast("int"))
+        frontier = store.pin(reached.select("user_id", F.lit(depth).alias("distance")), keep=True)
+        layers.append(frontier)
+    out = layers[0]
+    for layer in layers[1:]:
+        out = out.unionByName(layer)
+    return out.select("user_id", F.col("distance").cast("int"))
 
 
 def pagerank(

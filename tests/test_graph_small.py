@@ -171,3 +171,13 @@ def test_triangles_and_common_friends_small(spark, lines):
         for a in lists for b in lists if a < b and b in lists[a] and a in lists.get(b, set())
     }
     assert common == want_common
+
+
+def test_community_labels_stay_in_component(spark, sf001):
+    undirected, verts = friends.graph(spark, sf001)
+    comp = {r.user_id: r.component for r in GI.connected_components(undirected, verts).collect()}
+    labels = {r.user_id: r.community for r in GI.label_propagation(undirected, verts).collect()}
+    assert set(labels) == set(comp)
+    assert all(comp[labels[v]] == comp[v] for v in labels)
+    lonely = {r.user_id for r in verts.join(undirected.withColumnRenamed("src", "user_id"), "user_id", "left_anti").collect()}
+    assert all(labels[v] == v for v in lonely)
