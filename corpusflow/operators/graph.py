@@ -19,9 +19,6 @@ from corpusflow.functions.graph import parse_adjacency
 # so each cell pairs at most ``SPLIT`` by ``SPLIT`` members.
 SPLIT = 2000
 
-# Largest number of hot groups whose grid sizes are broadcast to the member rows.
-HOT_BROADCAST_ROWS = 1_000_000
-
 
 def parse_lists(lines: DataFrame) -> DataFrame:
     """``(list_id, shard, line, parsed)``; ``parsed`` is null for an invalid line."""
@@ -88,21 +85,16 @@ def member_pairs(
     ``split`` is cut into a ``b x b`` grid, ``b = ceil(s / split)``: the left copy of
     a member is salted by its own hash and replicated over every column of the grid,
     the right copy likewise over every row, and each pair meets in exactly one cell.
-    Only the (few) hot groups are joined back to the members, by broadcast when
-    their number is small; other groups keep a 1 x 1 grid and no replication.
+    Only the hot groups (at most one per ``split`` members) are joined back to the
+    members; adaptive execution broadcasts that table when its measured size is
+    small.  Other groups keep a 1 x 1 grid and no replication.
     With ``rank`` (a column of ``members``) only pairs whose left rank is below the
     right rank are joined, and the rank columns are returned as ``left_rank`` and
     ``right_rank``.
     """
     sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_s"))
     hot = sizes.where(F.col("_s") > split).select(*group, F.ceil(F.col("_s") / F.lit(split)).cast("int").alias("_b"))
-    hot = hot.cache()
-    n_hot = hot.count()
-    if n_hot == 0:
-        sized = members.withColumn("_b", F.lit(1))
-    else:
-        side = F.broadcast(hot) if n_hot <= HOT_BROADCAST_ROWS else hot
-        sized = members.join(side, list(group), "left").withColumn("_b", F.coalesce(F.col("_b"), F.lit(1)))
+    sized = members.join(hot, list(group), "left").withColumn("_b", F.coalesce(F.col("_b"), F.lit(1)))
     cells = F.sequence(F.lit(0), F.col("_b") - 1)
     own = F.pmod(F.xxhash64(F.col(member)), F.col("_b")).cast("int")
     extra = [F.col(rank).alias("_rank")] if rank else []
