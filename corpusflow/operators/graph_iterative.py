@@ -2,7 +2,7 @@
 
 Each round is a join of the current vertex values with the edge table and a
 grouping by vertex.  The driver only loops and reads one number per round (how many
-values changed).  Every round's values are written as a Parquet table in a run
+values changed), observed while the round's table is written.  Every round's values are written as a Parquet table in a run
 folder below the session's checkpoint root and read back: that cuts the lineage,
 so a lost executor recomputes at most one round, and gives the planner true sizes
 for the next round's joins.  Tables of rounds older than the last two are removed;
@@ -11,7 +11,7 @@ the run wrote them itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from corpusflow.session import work_folder
@@ -27,11 +27,22 @@ class Rounds:
         self.base = work_folder(self.spark, name)
         self.count = 0
         self.made: list[str] = []
+        self.seen: dict = {}
 
-    def pin(self, df: DataFrame, keep: bool = False) -> DataFrame:
+    def pin(self, df: DataFrame, keep: bool = False, **metrics: Column) -> DataFrame:
+        """Write ``df`` as the next round's table and read it back.
+
+        ``metrics`` are aggregates observed while the table is written (no extra
+        job); their values are left in ``self.seen``.
+        """
         path = f"{self.base}/t{self.count:05d}"
         self.count += 1
-        df.write.mode("errorifexists").parquet(path)
+        if metrics:
+            obs = Observation(f"round{self.count}")
+            df.observe(obs, *[m.alias(k) for k, m in metrics.items()]).write.mode("errorifexists").parquet(path)
+            self.seen = obs.get
+        else:
+            df.write.mode("errorifexists").parquet(path)
         if not keep:
             self.made.append(path)
             while len(self.made) > self.keep:
@@ -68,15 +79,13 @@ def connected_components(undirected: DataFrame, verts: DataFrame, max_rounds: in
             .agg(F.min("cu").alias("m"))
         )
         hooked = labels.join(from_nbrs, "v", "left").select(
-            "v", F.least(F.col("c"), F.coalesce(F.col("m"), F.col("c"))).alias("c1")
+            "v", F.col("c").alias("old"), F.least(F.col("c"), F.coalesce(F.col("m"), F.col("c"))).alias("c1")
         )
-        jumped = hooked.alias("h").join(
+        jumped = hooked.join(
             hooked.select(F.col("v").alias("c1"), F.col("c1").alias("c2")), "c1", "left"
-        ).select("v", F.least(F.col("c1"), F.coalesce(F.col("c2"), F.col("c1"))).alias("c"))
-        nxt = store.pin(jumped)
-        changed = nxt.join(labels.withColumnRenamed("c", "old"), "v").where(F.col("c") != F.col("old")).count()
-        labels = nxt
-        if changed == 0:
+        ).select("v", "old", F.least(F.col("c1"), F.coalesce(F.col("c2"), F.col("c1"))).alias("c"))
+        labels = store.pin(jumped, changed=F.sum((F.col("c") != F.col("old")).cast("long"))).drop("old")
+        if not store.seen.get("changed"):
             break
     return labels.select(F.col("v").alias("user_id"), F.col("c").alias("component"))
 
@@ -93,7 +102,8 @@ def hop_distances(undirected: DataFrame, verts: DataFrame, source: int) -> DataF
     )
     layers = [frontier]
     depth = 0
-    while frontier.count() > 0:
+    size = frontier.count()
+    while size > 0:
         depth += 1
         visited = layers[0].select("user_id")
         for layer in layers[1:]:
@@ -105,7 +115,10 @@ def hop_distances(undirected: DataFrame, verts: DataFrame, source: int) -> DataF
             .distinct()
             .join(visited, "user_id", "left_anti")
         )
-        frontier = store.pin(reached.select("user_id", F.lit(depth).alias("distance")), keep=True)
+        frontier = store.pin(
+            reached.select("user_id", F.lit(depth).alias("distance")), keep=True, size=F.count(F.lit(1))
+        )
+        size = store.seen.get("size") or 0
         layers.append(frontier)
     out = layers[0]
     for layer in layers[1:]:
@@ -140,21 +153,20 @@ def pagerank(
         )
         incoming = share.join(undirected, "src").groupBy(F.col("dst").alias("user_id")).agg(F.sum("share").alias("inc"))
         spread = base + damping * dangling / n_vertices
-        nxt = store.pin(
-            ranks.join(incoming, "user_id", "left").select(
-                "user_id",
-                "deg",
-                (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("inc"), F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("old"),
-            )
+        nxt = ranks.join(incoming, "user_id", "left").select(
+            "user_id",
+            "deg",
+            (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("inc"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("old"),
         )
-        stats = nxt.agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"),
-            F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        ranks = nxt.drop("old")
-        dangling = stats["dangling"]
-        if stats["moved"] is None or stats["moved"] < tol:
+        ranks = store.pin(
+            nxt,
+            moved=F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+            dangling=F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)),
+        ).drop("old")
+        dangling = store.seen["dangling"]
+        moved = store.seen["moved"]
+        if moved is None or moved < tol:
             break
     return ranks.select("user_id", "rank")
 
@@ -187,14 +199,11 @@ def core_numbers(undirected: DataFrame, verts: DataFrame, max_rounds: int = 500)
             .groupBy("src")
             .agg(F.max(F.least(F.col("val"), F.col("cum"))).alias("h"))
         )
-        nxt = store.pin(
-            core.join(h.withColumnRenamed("src", "user_id"), "user_id", "left").select(
-                "user_id", F.coalesce(F.col("h"), F.lit(0)).cast("long").alias("core"), F.col("core").alias("old")
-            )
+        nxt = core.join(h.withColumnRenamed("src", "user_id"), "user_id", "left").select(
+            "user_id", F.coalesce(F.col("h"), F.lit(0)).cast("long").alias("core"), F.col("core").alias("old")
         )
-        changed = nxt.where(F.col("core") != F.col("old")).count()
-        core = nxt.drop("old")
-        if changed == 0:
+        core = store.pin(nxt, changed=F.sum((F.col("core") != F.col("old")).cast("long"))).drop("old")
+        if not store.seen.get("changed"):
             break
     return core.select("user_id", F.col("core").cast("int"))
 
@@ -213,13 +222,10 @@ def label_propagation(undirected: DataFrame, verts: DataFrame, rounds: int = 10)
         best = votes.withColumn(
             "_r", F.row_number().over(Window.partitionBy("src").orderBy(F.col("k").desc(), F.col("lab")))
         ).where("_r = 1")
-        nxt = store.pin(
-            labels.join(best.select(F.col("src").alias("user_id"), "lab"), "user_id", "left").select(
-                "user_id", F.coalesce(F.col("lab"), F.col("community")).alias("community"), F.col("community").alias("old")
-            )
+        nxt = labels.join(best.select(F.col("src").alias("user_id"), "lab"), "user_id", "left").select(
+            "user_id", F.coalesce(F.col("lab"), F.col("community")).alias("community"), F.col("community").alias("old")
         )
-        changed = nxt.where(F.col("community") != F.col("old")).count()
-        labels = nxt.drop("old")
-        if changed == 0:
+        labels = store.pin(nxt, changed=F.sum((F.col("community") != F.col("old")).cast("long"))).drop("old")
+        if not store.seen.get("changed"):
             break
     return labels
