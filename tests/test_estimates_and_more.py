@@ -93,6 +93,6 @@ def test_link_prediction_ranks_held_out_friendships(spark, sf001):
         F.col("src").alias("user_a"), F.col("dst").alias("user_b"), F.lit(1.0).alias("label")
     )
     scores = link_scores(undirected.where(~test_flag), seed=5)
-    judged = scores.join(held, ["user_a", "user_b"], "left").fillna(0.0, ["label"])
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(judged)
+    labelled = scores.join(held, ["user_a", "user_b"], "left").fillna(0.0, ["label"])
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(labelled)
     assert auc > 0.7
