@@ -135,10 +135,12 @@ def word_count_sorted(spark: SparkSession, tables: str) -> DataFrame:
             F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_before"),
     )
+    # The partitions are in key order and positions grow with the key, so sorting
+    # inside each partition gives the global order without another range shuffle.
     return (
         ordered.join(F.broadcast(starts), "_part")
         .select((F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("position"), "word", "n")
-        .orderBy("position")
+        .sortWithinPartitions("position")
     )
 
 

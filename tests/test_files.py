@@ -64,8 +64,16 @@ def test_sharded_export_sorted_and_disjoint(spark, sf001, scratch):
     assert rows(got.select("word", "n")) == rows(C.word_counts(spark, sf001))
 
 
-def test_sorted_word_count_positions(spark, sf0001):
-    got = C.word_count_sorted(spark, sf0001).collect()
+def test_sorted_word_count_positions(spark, sf001):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        df = C.word_count_sorted(spark, sf001)
+        got = df.collect()
+        assert df.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set(key, before)
     assert [r.position for r in got] == list(range(1, len(got) + 1))
     words = [r.word.encode("utf-8") for r in got]
     assert words == sorted(words)
