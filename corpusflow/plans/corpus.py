@@ -327,37 +327,47 @@ def sharded_word_count_export(
 
 def corpus_volume_report(spark: SparkSession, tables: str) -> DataFrame:
     """Eight volume metrics: files, bytes, lines, tokens, distinct tokens, pairs,
-    distinct pairs and words with a successor."""
+    distinct pairs and words with a successor.
+
+    Two scans: file sizes and line counts come from the bodies directly; tokens and
+    clean pairs are counted in one tagged aggregation (one shuffle), from which the
+    five token and pair metrics are read.
+    """
     files = read_table(spark, tables, "text_files", "file_id", "body")
     file_stats = files.agg(
-        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).alias("bytes")
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).alias("bytes"),
+        F.coalesce(F.sum(F.size(T.body_lines(F.col("body")))), F.lit(0)).alias("lines"),
     )
     lines = file_lines(files, "file_id")
-    line_stats = lines.agg(F.count(F.lit(1)).alias("lines"))
-    words = X.word_count(lines)
-    word_stats = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct_tokens")
+    tagged = lines.select(
+        F.explode(
+            F.concat(
+                F.transform(
+                    T.boundary_tokens(F.col("line")),
+                    lambda t: F.struct(F.lit("t").alias("kind"), t.alias("a"), F.lit(None).cast("string").alias("b")),
+                ),
+                F.transform(
+                    T.clean_pair_structs(F.col("line")),
+                    lambda p: F.struct(F.lit("p").alias("kind"), p["word"].alias("a"), p["next_word"].alias("b")),
+                ),
+            )
+        ).alias("e")
+    ).select("e.*")
+    keys = tagged.groupBy("kind", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    is_t, is_p = F.col("kind") == "t", F.col("kind") == "p"
+    key_stats = keys.agg(
+        F.coalesce(F.sum(F.when(is_t, F.col("n"))), F.lit(0)).alias("tokens"),
+        F.count(F.when(is_t, F.lit(1))).alias("distinct_tokens"),
+        F.coalesce(F.sum(F.when(is_p, F.col("n"))), F.lit(0)).alias("pairs"),
+        F.count(F.when(is_p, F.lit(1))).alias("distinct_pairs"),
+        F.count_distinct(F.when(is_p, F.col("a"))).alias("words_with_successor"),
     )
-    pairs = X.bigram_count(lines)
-    pair_stats = pairs.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("pairs"),
-        F.count(F.lit(1)).alias("distinct_pairs"),
-        F.count_distinct("word").alias("words_with_successor"),
+    file_part = file_stats.select(*[F.col(c).cast("long").alias(c) for c in file_stats.columns])
+    key_part = key_stats.select(*[F.col(c).cast("long").alias(c) for c in key_stats.columns])
+    return file_part.unpivot([], file_part.columns, "metric", "n").unionByName(
+        key_part.unpivot([], key_part.columns, "metric", "n")
     )
-    parts = [
-        file_stats.select(F.lit("files").alias("metric"), F.col("files").alias("n")),
-        file_stats.select(F.lit("bytes").alias("metric"), F.col("bytes").alias("n")),
-        line_stats.select(F.lit("lines").alias("metric"), F.col("lines").alias("n")),
-        word_stats.select(F.lit("tokens").alias("metric"), F.col("tokens").alias("n")),
-        word_stats.select(F.lit("distinct_tokens").alias("metric"), F.col("distinct_tokens").alias("n")),
-        pair_stats.select(F.lit("pairs").alias("metric"), F.col("pairs").alias("n")),
-        pair_stats.select(F.lit("distinct_pairs").alias("metric"), F.col("distinct_pairs").alias("n")),
-        pair_stats.select(F.lit("words_with_successor").alias("metric"), F.col("words_with_successor").alias("n")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("metric", F.col("n").cast("long"))
 
 
 def file_format_report(spark: SparkSession, tables: str) -> DataFrame:
