@@ -176,19 +176,24 @@ def core_numbers(undirected: DataFrame, verts: DataFrame, max_rounds: int = 500)
 
     Starting from degrees, each vertex takes the largest ``h`` such that at least
     ``h`` neighbours hold a value of at least ``h``; the values only decrease and
-    settle at the core numbers.  The h-index is computed from counts per distinct
-    (capped) neighbour value, never from a collected list of neighbours.
+    settle at the core numbers.  After the first round only vertices with a
+    neighbour that changed are recomputed (the others' inputs are unchanged), so
+    later rounds touch a shrinking part of the edges.  The h-index is computed from
+    counts per distinct (capped) neighbour value, never from a collected list.
     """
     undirected, verts, store = _inputs(undirected, verts, "core_numbers")
     deg = undirected.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     core = store.pin(
         verts.join(deg.withColumnRenamed("src", "user_id"), "user_id", "left").select(
-            "user_id", F.coalesce(F.col("deg"), F.lit(0)).cast("long").alias("core")
+            "user_id", F.coalesce(F.col("deg"), F.lit(0)).cast("long").alias("core"), F.lit(True).alias("moved")
         )
     )
     for _ in range(max_rounds):
+        moved = core.where("moved").select(F.col("user_id").alias("dst"))
+        active = undirected.join(moved, "dst", "left_semi").select("src")
+        edges = undirected.join(active, "src", "left_semi")
         nbr_vals = (
-            undirected.join(core.select(F.col("user_id").alias("dst"), F.col("core").alias("cu")), "dst")
+            edges.join(core.select(F.col("user_id").alias("dst"), F.col("core").alias("cu")), "dst")
             .join(core.select(F.col("user_id").alias("src"), F.col("core").alias("cv")), "src")
             .select("src", F.least("cu", "cv").alias("val"))
         )
@@ -200,9 +205,11 @@ def core_numbers(undirected: DataFrame, verts: DataFrame, max_rounds: int = 500)
             .agg(F.max(F.least(F.col("val"), F.col("cum"))).alias("h"))
         )
         nxt = core.join(h.withColumnRenamed("src", "user_id"), "user_id", "left").select(
-            "user_id", F.coalesce(F.col("h"), F.lit(0)).cast("long").alias("core"), F.col("core").alias("old")
+            "user_id",
+            F.coalesce(F.col("h"), F.col("core")).alias("core"),
+            (F.col("h").isNotNull() & (F.col("h") != F.col("core"))).alias("moved"),
         )
-        core = store.pin(nxt, changed=F.sum((F.col("core") != F.col("old")).cast("long"))).drop("old")
+        core = store.pin(nxt, changed=F.sum(F.col("moved").cast("long")))
         if not store.seen.get("changed"):
             break
     return core.select("user_id", F.col("core").cast("int"))
