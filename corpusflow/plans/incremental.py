@@ -67,7 +67,8 @@ def update_counts(spark: SparkSession, tables: str, store: str, cutoff: dt.datet
     try:
         if fresh.isEmpty():
             return False
-        new_counts = X.word_count(file_lines(files.select("file_id", "body"), "file_id"))
+        # the anti-join has already spread the new files over the shuffle partitions
+        new_counts = X.word_count(file_lines(files.select("file_id", "body"), "file_id", spread=False))
         merged = new_counts if current is None else new_counts.unionByName(read_counts(spark, store))
         version = (_versions(spark, store) or [0])[-1] + 1
         target = f"{store}/v={version}"
