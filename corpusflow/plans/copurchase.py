@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import graph as G
+from corpusflow.session import materialize
 from corpusflow.sources.tables import read_table
 
 
@@ -33,7 +34,7 @@ def copurchase_edges(spark: SparkSession, tables: str) -> DataFrame:
 def copurchase_recommendations(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """Up to ``n`` co-purchase non-friends per customer, every customer included."""
     people = read_table(spark, tables, "customer", "c_custkey").select(F.col("c_custkey").alias("user_id")).distinct()
-    return G.recommendations(copurchase_edges(spark, tables), people, n)
+    return G.recommendations(materialize(copurchase_edges(spark, tables), "copurchase_edges"), people, n)
 
 
 COPURCHASE_RECOMMENDATIONS_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions import graph as GF
 from corpusflow.operators import graph as G
 from corpusflow.operators import graph_iterative as GI
-from corpusflow.session import work_folder
+from corpusflow.session import materialize, work_folder
 from corpusflow.sources import text_folders as io
 from corpusflow.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def reciprocity_violations(spark: SparkSession, tables: str) -> DataFrame:
 def triangle_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Triangles each vertex belongs to."""
     undirected, verts = graph(spark, tables)
-    return G.triangle_counts(undirected, verts)
+    return G.triangle_counts(materialize(undirected, "friend_graph"), verts)
 
 
 def friend_components(spark: SparkSession, tables: str) -> DataFrame:
@@ -123,7 +123,8 @@ def friend_recommendations(spark: SparkSession, tables: str, output: str | None
     empty after the tab when there is nothing to recommend.
     """
     ok = valid(spark, tables)
-    recs = G.recommendations(G.listed_edges(ok), G.users(ok), n)
+    edges = materialize(G.listed_edges(ok), "friend_edges")
+    recs = G.recommendations(edges, G.users(ok), n)
     out = output or work_folder(spark, "friend_recommendations")
     io.write_kv(recs, "user_id", "recommendations", out)
     kv = io.read_kv(spark, out)

@@ -57,3 +57,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet in a fresh run folder and read it back.
+
+    Used for intermediate tables that a plan reads several times (an edge table
+    joined with itself and anti-joined again), so they are computed once.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
