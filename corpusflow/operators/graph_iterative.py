@@ -2,7 +2,7 @@
 
 Each round is a join of the current vertex values with the edge table and a
 grouping by vertex.  The driver only loops and reads one number per round (how many
-values changed), observed while the round's table is written.  Every round's values are written as a Parquet table in a run
+values changed), read from the round's written table.  Every round's values are written as a Parquet table in a run
 folder below the session's checkpoint root and read back: that cuts the lineage,
 so a lost executor recomputes at most one round, and gives the planner true sizes
 for the next round's joins.  Tables of rounds older than the last two are removed;
@@ -11,7 +11,7 @@ the run wrote them itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.session import work_folder
@@ -32,17 +32,15 @@ class Rounds:
     def pin(self, df: DataFrame, keep: bool = False, **metrics: Column) -> DataFrame:
         """Write ``df`` as the next round's table and read it back.
 
-        ``metrics`` are aggregates observed while the table is written (no extra
-        job); their values are left in ``self.seen``.
+        ``metrics`` are aggregates over the written table (read from its files, so
+        nothing is recomputed); their values are left in ``self.seen``.
         """
         path = f"{self.base}/t{self.count:05d}"
         self.count += 1
+        df.write.mode("errorifexists").parquet(path)
         if metrics:
-            obs = Observation(f"round{self.count}")
-            df.observe(obs, *[m.alias(k) for k, m in metrics.items()]).write.mode("errorifexists").parquet(path)
-            self.seen = obs.get
-        else:
-            df.write.mode("errorifexists").parquet(path)
+            row = self.spark.read.parquet(path).agg(*[m.alias(k) for k, m in metrics.items()]).first()
+            self.seen = row.asDict()
         if not keep:
             self.made.append(path)
             while len(self.made) > self.keep:
