@@ -47,11 +47,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges holding about SLICE_BYTES of text each; a longer text stands alone."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges holding about ``size`` bytes of text each; a longer text stands alone."""
     first, total = 0, 0
     for row, length in enumerate(np.diff(_offsets(texts)).tolist()):
-        if total and total + length > SLICE_BYTES or row - first == SLICE_ROWS:
+        if total and total + length > size or row - first == SLICE_ROWS:
             yield first, row
             first, total = row, 0
         total += length
