@@ -180,6 +180,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
+def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """One document of every group: the one with the smallest ``doc_id``; same columns."""
+    dropped = materialize(near_duplicate_groups(documents, percent).where(~F.col("kept")).select("doc_id"), "dropped-copies")
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+
+
 def corpus_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicate_groups(read_table(spark, tables, "documents", "doc_id", "text"))
