@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# After trimming: decimal USER, a tab, then comma-separated items, each an optional
-# decimal id with spaces around it (an empty item is skipped).
-ADJACENCY_LINE = r"\A([0-9]+)\t( *[0-9]* *(?:, *[0-9]* *)*)\z"
+# After trimming: decimal USER, a tab, then comma-separated items of digits and spaces (an
+# empty item is skipped).  One character class and no repeated group: the regular-expression
+# engine would recurse once per item of a long list.  An item such as "1 2" fails its cast.
+ADJACENCY_LINE = r"\A([0-9]+)\t([0-9, ]*)\z"
 
 # Leading spaces, and trailing spaces and carriage returns, are not part of a line.
 EDGE_JUNK = r"\A +|[ \r]+\z"

@@ -59,7 +59,7 @@ def _inputs(undirected: DataFrame, verts: DataFrame, name: str) -> tuple[DataFra
     return rounds.pin(undirected.select("src", "dst"), keep=True), rounds.pin(verts.select("user_id"), keep=True), rounds
 
 
-def connected_components(undirected: DataFrame, verts: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(undirected: DataFrame, verts: DataFrame) -> DataFrame:
     """``(user_id, component)``: the smallest vertex id reachable from each vertex.
 
     Min-label propagation with pointer jumping: a vertex takes the smallest label
@@ -70,7 +70,7 @@ def connected_components(undirected: DataFrame, verts: DataFrame, max_rounds: in
     undirected, verts, store = _inputs(undirected, verts, "connected_components")
     labels = store.pin(verts.select(F.col("user_id").alias("v"), F.col("user_id").alias("c")))
     edges = undirected.select(F.col("src").alias("v"), F.col("dst").alias("u"))
-    for _ in range(max_rounds):
+    while True:
         from_nbrs = (
             edges.join(labels.select(F.col("v").alias("u"), F.col("c").alias("cu")), "u")
             .groupBy("v")
@@ -103,9 +103,10 @@ def hop_distances(undirected: DataFrame, verts: DataFrame, source: int) -> DataF
     size = frontier.count()
     while size > 0:
         depth += 1
-        visited = layers[0].select("user_id")
-        for layer in layers[1:]:
-            visited = visited.unionByName(layer.select("user_id"))
+        # neighbours of the frontier lie at most one hop nearer to the source
+        visited = frontier.select("user_id")
+        if len(layers) > 1:
+            visited = visited.unionByName(layers[-2].select("user_id"))
         reached = (
             frontier.select(F.col("user_id").alias("src"))
             .join(undirected, "src")
@@ -165,11 +166,11 @@ def pagerank(
         dangling = store.seen["dangling"]
         moved = store.seen["moved"]
         if moved is None or moved < tol:
-            break
-    return ranks.select("user_id", "rank")
+            return ranks.select("user_id", "rank")
+    raise RuntimeError(f"ranks still move by {moved} after {max_rounds} rounds")
 
 
-def core_numbers(undirected: DataFrame, verts: DataFrame, max_rounds: int = 500) -> DataFrame:
+def core_numbers(undirected: DataFrame, verts: DataFrame) -> DataFrame:
     """``(user_id, core)`` by repeated h-index of the neighbours' values.
 
     Starting from degrees, each vertex takes the largest ``h`` such that at least
@@ -186,7 +187,7 @@ def core_numbers(undirected: DataFrame, verts: DataFrame, max_rounds: int = 500)
             "user_id", F.coalesce(F.col("deg"), F.lit(0)).cast("long").alias("core"), F.lit(True).alias("moved")
         )
     )
-    for _ in range(max_rounds):
+    while True:
         moved = core.where("moved").select(F.col("user_id").alias("dst"))
         active = undirected.join(moved, "dst", "left_semi").select("src")
         edges = undirected.join(active, "src", "left_semi")

@@ -1,20 +1,14 @@
-"""Approximate counting: distinct counts, count-min frequencies, heavy hitters and
+"""Approximate counting: distinct counts, count-min frequencies and
 MinHash similarity, all as Spark aggregations whose state has a fixed size."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.operators import graph as G
-from corpusflow.operators.extend import ship_code
-
-# Largest candidate set joined by broadcast; beyond it the join shuffles.
-BROADCAST_ROWS = 200_000
 
 
 def approx_distinct(df: DataFrame, *cols: str, lg_k: int = 16) -> DataFrame:
@@ -56,39 +50,6 @@ def count_min_estimates(
     return probes.join(F.broadcast(sketch), ["row", "cell"]).groupBy(col).agg(F.min("n").alias("n"))
 
 
-def local_heavy_hitters(tokens: DataFrame, col: str, share: float) -> DataFrame:
-    """Per partition, the values holding at least ``share`` of that partition's rows,
-    plus one ``total`` row per partition.
-
-    A value holding ``share`` of all rows holds it in at least one partition, so the
-    union of these small lists (at most ``1/share`` values per partition) contains
-    every global heavy hitter, without shuffling the whole vocabulary.
-    """
-    ship_code()
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            c = batch[col].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None:
-            return
-        total = int(counts.sum())
-        heavy = counts[counts >= share * total]
-        out = pd.DataFrame({"value": heavy.index.astype(str), "n": heavy.values.astype("int64"), "total": False})
-        yield pd.concat([out, pd.DataFrame({"value": [""], "n": [total], "total": [True]})], ignore_index=True)
-
-    return tokens.select(col).mapInPandas(scan, "value string, n long, total boolean")
-
-
-def exact_counts_of(tokens: DataFrame, col: str, candidates: DataFrame, n_candidates: int) -> DataFrame:
-    """Exact counts of the candidate values, joined by broadcast when the candidate
-    set is small enough and by a shuffle join beyond that."""
-    cand = candidates.select(F.col("value").alias(col))
-    side = F.broadcast(cand) if n_candidates <= BROADCAST_ROWS else cand
-    return tokens.join(side, col, "left_semi").groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-
-
 def minhash_signatures(sets: DataFrame, key: str, items: str, hashes: int, seed: int = 7) -> DataFrame:
     """``(key, sig)``: ``hashes`` min-hash values of each non-empty set of longs."""
     sig = F.transform(

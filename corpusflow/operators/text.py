@@ -22,11 +22,6 @@ def case_fold(lines: DataFrame, case_sensitive: bool = False) -> DataFrame:
     return lines.withColumn("line", F.lower("line"))
 
 
-def strip_line_bom(lines: DataFrame) -> DataFrame:
-    """Drop one leading U+FEFF from ``line`` so it never sticks to the first word."""
-    return lines.withColumn("line", T.strip_bom(F.col("line")))
-
-
 def boundary_tokens(lines: DataFrame, by: Sequence[str] = (), positions: bool = False) -> DataFrame:
     """One row per word-boundary token: ``(by..., [pos,] token)``; blank lines give none."""
     toks = T.boundary_tokens(F.col("line"))

@@ -17,7 +17,7 @@ from corpusflow.functions import text as T
 from corpusflow.functions.exports import parse_bigram_line
 from corpusflow.operators import keyed as K
 from corpusflow.operators import text as X
-from corpusflow.session import work_folder
+from corpusflow.session import materialize, work_folder
 from corpusflow.sources import text_folders as io
 from corpusflow.sources.lines import file_lines, file_lines_with_offsets
 from corpusflow.sources.tables import read_table
@@ -86,20 +86,29 @@ def word_counts(spark: SparkSession, tables: str, case_sensitive: bool = True) -
     return X.word_count(corpus_lines(spark, tables, "file_id"), case_sensitive=case_sensitive)
 
 
+def export_counts(counts: DataFrame, output: str) -> DataFrame:
+    """Write ``(word, n)`` as text lines and return the same rows.
+
+    The rows come from a Parquet copy that the text is written from: a text reader drops a
+    byte-order mark at the start of a file, even where it is a word of its own.
+    """
+    if io.path_exists(counts.sparkSession, output):
+        raise FileExistsError(output)
+    kept = materialize(counts, "counts")
+    io.write_kv(kept, "word", "n", output)
+    return kept
+
+
 def word_count(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Case-sensitive word count written as ``word<TAB>n`` text; returns the written rows."""
-    out = output or work_folder(spark, "word_count")
-    io.write_kv(word_counts(spark, tables), "word", "n", out)
-    return io.read_count_lines(spark, out)
+    """Case-sensitive word count, also written as ``word<TAB>n`` text."""
+    return export_counts(word_counts(spark, tables), output or work_folder(spark, "word_count"))
 
 
 def word_count_folded(
     spark: SparkSession, tables: str, output: str | None = None, case_sensitive: bool = False
 ) -> DataFrame:
     """Word count with a case option (lines lower-cased unless ``case_sensitive``)."""
-    out = output or work_folder(spark, "word_count_folded")
-    io.write_kv(word_counts(spark, tables, case_sensitive), "word", "n", out)
-    return io.read_count_lines(spark, out)
+    return export_counts(word_counts(spark, tables, case_sensitive), output or work_folder(spark, "word_count_folded"))
 
 
 def word_count_by_directory(spark: SparkSession, tables: str) -> DataFrame:
@@ -312,14 +321,9 @@ def sharded_word_count_export(
 ) -> DataFrame:
     """Word counts as ``shards`` key-sorted text shards; returns ``(word, n, shard)``."""
     out = output or work_folder(spark, "sharded_word_count_export")
-    io.write_sharded_kv(word_counts(spark, tables), "word", "n", out, shards)
-    line = F.col("value")
-    back = spark.read.text(out)
-    return back.select(
-        F.regexp_extract(line, r"(?s)\A(.*)\t", 1).alias("word"),
-        F.regexp_extract(line, r"\t(-?[0-9]+)\z", 1).cast("long").alias("n"),
-        F.col("shard").cast("int"),
-    )
+    counts = materialize(word_counts(spark, tables), "counts")
+    io.write_sharded_kv(counts, "word", "n", out, shards)
+    return counts.select("word", "n", io.shard_of("word", shards).alias("shard"))
 
 
 # ---------------------------------------------------------------- reports

@@ -12,7 +12,7 @@ from corpusflow.operators import sketches as SK
 from corpusflow.operators import text as X
 from corpusflow.plans.corpus import corpus_lines
 from corpusflow.plans.friends import valid
-from corpusflow.session import work_folder
+from corpusflow.session import materialize
 
 
 def folded_alnum_tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,16 +49,11 @@ def approx_word_frequencies(
 def approx_top_words(spark: SparkSession, tables: str, share: float = 0.001) -> DataFrame:
     """Folded words holding at least ``share`` of all tokens, with their counts.
 
-    Candidates are the words heavy inside some partition; they are few, so they
-    are written once and counted exactly in a second pass.
+    Counts are combined inside each task before the shuffle, so a heavy word costs one row per
+    task and the counts are exact at the price of an estimate.
     """
-    toks = folded_alnum_tokens(spark, tables)
-    path = work_folder(spark, "approx_top_words")
-    SK.local_heavy_hitters(toks, "word", share).write.parquet(path)
-    local = spark.read.parquet(path)
-    total = local.where("total").agg(F.sum("n")).first()[0] or 0
-    candidates = local.where(~F.col("total")).select("value").distinct()
-    counts = SK.exact_counts_of(toks, "word", candidates, candidates.count())
+    counts = materialize(folded_alnum_tokens(spark, tables).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total)).select("word", F.col("n").cast("double"))
 
 

@@ -52,7 +52,10 @@ def friend_graph_normalize(spark: SparkSession, tables: str) -> DataFrame:
 
 def friend_degrees(spark: SparkSession, tables: str) -> DataFrame:
     """Number of distinct friends per user with a valid line."""
-    return G.normalized_lists(valid(spark, tables)).select("user_id", F.size("friends").cast("long").alias("degree"))
+    friends = valid(spark, tables).select("user_id", F.explode_outer("friends").alias("friend")).where("friend is null or friend != user_id")
+    listed_users = valid(spark, tables).select("user_id").distinct()
+    degrees = friends.distinct().groupBy("user_id").agg(F.count("friend").alias("degree"))
+    return listed_users.join(degrees, "user_id", "left").select("user_id", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"))
 
 
 def friends_of_friends(spark: SparkSession, tables: str) -> DataFrame:

@@ -28,26 +28,11 @@ def split_kv(line: Column) -> tuple[Column, Column]:
     return key, value
 
 
-def write_text_lines(df: DataFrame, line: Column | str, path: str, mode: str = "errorifexists") -> None:
-    """Write one text line per row; fails if ``path`` exists unless ``mode`` says otherwise."""
-    col = F.col(line) if isinstance(line, str) else line
-    df.select(col.alias("value")).write.mode(mode).text(path)
-
-
 def write_kv(df: DataFrame, key: Column | str, value: Column | str, path: str, mode: str = "errorifexists") -> None:
     """Write ``key<TAB>value`` lines and a success marker."""
     df.select(kv_line(key, value)).write.mode(mode).text(path)
 
 
-def write_sorted_kv(df: DataFrame, key: str, value: str, path: str) -> None:
-    """Write ``key<TAB>value`` lines globally ordered by ``key`` (UTF-8 byte order).
-
-    A range-partitioned sort: part files are ordered among themselves and sorted
-    inside, so their concatenation is the single sorted file of a one-reducer job.
-    """
-    df.orderBy(key).select(kv_line(key, value)).write.mode("errorifexists").text(path)
-
-
 def shard_of(key: Column | str, shards: int) -> Column:
     """Deterministic shard number in ``[0, shards)`` of a key."""
     c = F.col(key) if isinstance(key, str) else key
