@@ -29,13 +29,14 @@ from corpusflow.session import materialize
 from corpusflow.sources.tables import read_table
 
 SHINGLE = 5
-COMPONENTS = 64
+COMPONENTS = 64  # of 16 bits each, used for sorting
+EXTRA = 128  # of 8 bits each, used only to estimate similarity
 ORDERS = 24
 PREFIX = 10
 REACH = 24
 LEAST_PREFIX = 3
 
-_FACTORS = W.mix(np.arange(1, COMPONENTS + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = W.mix(np.arange(1, COMPONENTS + EXTRA + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -48,35 +49,53 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, values, sizes in _sets(batch.column(1)):
-            signature = np.empty((last - first, COMPONENTS), ">u2")
+            signature = np.empty((last - first, COMPONENTS + EXTRA), ">u2")
             for k, factor in enumerate(_FACTORS):
                 signature[:, k] = W.per_row(np.minimum, values * factor, sizes) >> np.uint64(48)
+            signature = np.concatenate([_octets(signature[:, :COMPONENTS]), signature[:, COMPONENTS:].astype(np.uint8)], axis=1)
             prints = [W.per_row(np.add, W.mix(values + np.uint64(k)), sizes).view(np.int64) for k in (1, 2)]
-            width = np.full(last - first, COMPONENTS)
+            width = np.full(last - first, signature.shape[1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, last - first), pa.array(sizes.astype(np.int64)), pa.array(prints[0]), pa.array(prints[1]), W.binary_rows(signature.ravel(), width)],
                 ["doc_id", "n_shingles", "print1", "print2", "signature"],
             )
 
 
+def _octets(rows: np.ndarray) -> np.ndarray:
+    """Rows of big-endian 16-bit numbers as bytes, which sort alike."""
+    return np.ascontiguousarray(rows, ">u2").view(np.uint8)
+
+
 def _orders(depth: int):
-    """Every signature once per component order: the order's number, then ``depth`` components."""
+    """Every signature once per component order: the order's number, then ``depth`` components.
+
+    Whole signatures also carry their extra components at the end.
+    """
 
     def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = len(batch)
-            signature = _matrix(batch.column(1))
+            octets = _matrix(batch.column(1))
+            signature = np.ascontiguousarray(octets[:, : 2 * COMPONENTS]).view(">u2")
+            extra = octets[:, 2 * COMPONENTS :] if depth == COMPONENTS else octets[:, :0]
             for order in range(ORDERS):
                 picked = (order * 5 + np.arange(depth) * (2 * order + 1)) % COMPONENTS
-                key = np.concatenate([np.full((n, 1), order, ">u2"), signature[:, picked]], axis=1)
-                yield pa.RecordBatch.from_arrays([W.binary_rows(key.ravel(), np.full(n, depth + 1)), batch.column(0)], ["key", "id"])
+                key = np.concatenate([_octets(np.full((n, 1), order)), _octets(signature[:, picked]), extra], axis=1)
+                yield pa.RecordBatch.from_arrays([W.binary_rows(key.ravel(), np.full(n, key.shape[1])), batch.column(0)], ["key", "id"])
 
     return permute
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    """Binary values of equal width as rows of 16-bit components."""
-    return np.frombuffer(b"".join(column.to_pylist()), ">u2").reshape(len(column), -1)
+    """Binary values of equal width as rows of bytes."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _agreement(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Share of equal components in pairs of whole keys."""
+    split = 2 + 2 * COMPONENTS
+    equal = one == two
+    return ((equal[:, 2:split:2] & equal[:, 3:split:2]).sum(axis=1) + equal[:, split:].sum(axis=1)) / (COMPONENTS + EXTRA)
 
 
 def _neighbours(reach: int, least: float):
@@ -94,10 +113,12 @@ def _neighbours(reach: int, least: float):
             for gap in range(1, reach + 1):
                 start = max(0, fresh - gap)
                 a, b = np.arange(start, len(ids) - gap), np.arange(start + gap, len(ids))
-                near = (keys[a, : LEAST_PREFIX + 1] == keys[b, : LEAST_PREFIX + 1]).all(axis=1)
+                near = (keys[a, : 2 * LEAST_PREFIX + 2] == keys[b, : 2 * LEAST_PREFIX + 2]).all(axis=1)
                 a, b = a[near], b[near]
-                good = (keys[a, 1:] == keys[b, 1:]).mean(axis=1) >= least if len(a) else np.zeros(0, bool)
-                one, two = ids[a[good]], ids[b[good]]
+                if least:
+                    good = _agreement(keys[a], keys[b]) >= least
+                    a, b = a[good], b[good]
+                one, two = ids[a], ids[b]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
             keys, ids = keys[-reach:], ids[-reach:]
 
@@ -124,7 +145,7 @@ def _linked(percent: int):
 
 
 def _sorted_neighbours(signatures: DataFrame, depth: int, reach: int, least: float) -> DataFrame:
-    ordered = materialize(signatures.select("id", "signature").mapInArrow(_orders(depth), "key binary, id long"), "signature-orders")
+    ordered = signatures.select("id", "signature").mapInArrow(_orders(depth), "key binary, id long")
     return ordered.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(_neighbours(reach, least), "a long, b long")
 
 
@@ -136,7 +157,8 @@ def candidate_pairs(signatures: DataFrame, least: float) -> DataFrame:
     """
     company = _sorted_neighbours(signatures, PREFIX, 1, 0.0)
     company = materialize(company.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "with-company")
-    return _sorted_neighbours(signatures.join(company, "id", "left_semi"), COMPONENTS, REACH, least).distinct()
+    crowd = materialize(signatures.join(company, "id", "left_semi"), "crowd")
+    return _sorted_neighbours(crowd, COMPONENTS, REACH, least).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -156,8 +178,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     full = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["print1", "print2", "n_shingles"]
     classes = materialize(full.groupBy(same).agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "equal-sets")
-    # the share of agreeing components strays from the similarity by 0.2 once in 100,000 pairs
-    pairs = materialize(candidate_pairs(classes, percent / 100 - 0.2), "candidate-pairs")
+    # over 192 components, the agreement falls 0.1 short of a similarity of 0.85 once in 10,000 pairs
+    pairs = materialize(candidate_pairs(classes, percent / 100 - 0.1), "candidate-pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-documents")
     sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "id long, shingles binary"), "shingle-sets").dropDuplicates(["id"])
     links = (
