@@ -93,7 +93,7 @@ def export_counts(counts: DataFrame, output: str) -> DataFrame:
     byte-order mark at the start of a file, even where it is a word of its own.
     """
     if io.path_exists(counts.sparkSession, output):
-        raise FileExistsError(output)
+        raise FileExistsError(f"{output} already exists")
     kept = materialize(counts, "counts")
     io.write_kv(kept, "word", "n", output)
     return kept
@@ -236,7 +236,7 @@ def run_next_word(spark: SparkSession, tables: str, intermediate: str, output: s
     ``word<TAB>next`` lines to ``output``.  Existing folders make the job fail.
     """
     if io.path_exists(spark, output):
-        raise FileExistsError(output)
+        raise FileExistsError(f"{output} already exists")
     io.write_kv(bigram_counts(spark, tables), pair_key(), "n", intermediate)
     stage_two(spark, intermediate, output, mode="errorifexists")
 
