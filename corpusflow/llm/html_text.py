@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -154,6 +155,13 @@ class Page(HTMLParser):
             self.link_chars[node] = self.link_chars.get(node, 0) + len(data)
 
 
+@lru_cache(maxsize=1 << 14)
+def _flags(kind: str, hints: frozenset, above: frozenset) -> list[float]:
+    """A node's yes-or-no features; pages repeat few combinations."""
+    row = [float(kind == k) for k in KINDS] + [float(k in hints) for k in HINT_KINDS] + [float(k in above) for k in HINT_KINDS]
+    return row + [float("<" + k in above) for k in ("nav", "edge", "aside", "form", "main", "list")]
+
+
 def node_features(page: Page) -> list[list[float]]:
     """Numbers that describe every node of a page to the trees."""
     n = len(page.parent)
@@ -179,9 +187,7 @@ def node_features(page: Page) -> list[list[float]]:
     out = []
     for i in range(n):
         siblings = children[page.parent[i]] if i else 1
-        row = [float(page.kind[i] == k) for k in KINDS] + [float(k in page.hints[i]) for k in HINT_KINDS] + [float(k in above[i]) for k in HINT_KINDS]
-        row += [float("<" + k in above[i]) for k in ("nav", "edge", "aside", "form", "main", "list")]
-        row += [math.log1p(chars[i]), math.log1p(chars[i] / (nodes[i] + 1)), links[i] / max(1, chars[i]), chars[i] / total]
+        row = _flags(page.kind[i], page.hints[i], above[i]) + [math.log1p(chars[i]), math.log1p(chars[i] / (nodes[i] + 1)), links[i] / max(1, chars[i]), chars[i] / total]
         row += [100 * stops[i] / max(1, chars[i]), float(depth[i]), (place[i] + 1) / siblings, math.log1p(siblings), math.log1p(nodes[i])]
         out.append(row)
     return out
