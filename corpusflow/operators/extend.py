@@ -60,21 +60,20 @@ def custom_group_reduce(
 
     A group is handed to ``fn`` as one pandas DataFrame.  When ``fn`` is a combiner
     (its output has the input's schema and reducing partial results gives the same
-    answer, as for sums), ``combine=True`` first reduces every key inside each input
-    partition, before the shuffle, so the final call for a key sees at most one row
-    per partition however hot the key is.
+    answer, as for sums), ``combine=True`` first reduces every key inside each Arrow
+    batch, before the shuffle: no task holds more than a batch there, and the final
+    call for a hot key sees one partial result per batch instead of all its rows.
     """
     ship_code()
     if combine:
         names = list(keys)
 
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            frames = list(batches)
-            if not frames:
-                return
-            whole = pd.concat(frames, ignore_index=True)
-            for _, group in whole.groupby(names, sort=False, dropna=False):
-                yield fn(group.reset_index(drop=True))
+            for batch in batches:
+                groups = batch.groupby(names, sort=False, dropna=False)
+                reduced = [fn(group.reset_index(drop=True)) for _, group in groups]
+                if reduced:
+                    yield pd.concat(reduced, ignore_index=True)
 
         df = df.mapInPandas(partial, schema)
     return df.groupBy(*keys).applyInPandas(fn, schema)

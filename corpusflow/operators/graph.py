@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.graph import parse_adjacency
@@ -65,6 +65,14 @@ def undirected_edges(listed: DataFrame) -> DataFrame:
     return fwd.unionByName(back).distinct()
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Edges ``(user_id, friend_id)`` held once, in both directions."""
+    ways = F.array(
+        F.struct("user_id", "friend_id"), F.struct(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
+    )
+    return edges.select(F.explode(ways).alias("way")).select("way.*")
+
+
 def vertices(valid: DataFrame, listed: DataFrame) -> DataFrame:
     """Users with a valid line plus every listed id."""
     return users(valid).unionByName(listed.select(F.col("friend_id").alias("user_id"))).distinct()
@@ -121,15 +129,39 @@ def friends_of_friends(listed: DataFrame) -> DataFrame:
     )
 
 
+def common_friend_counts(listed: DataFrame) -> DataFrame:
+    """``(a, b, n)`` for ``a < b`` with ``n = |L(a) & L(b)| >= 1``: each pair is joined and counted once."""
+    by_via = listed.select(F.col("friend_id").alias("via_id"), "user_id")
+    pairs = member_pairs(by_via, ["via_id"], "user_id", "a", "b").where(F.col("a") < F.col("b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _directions(counts: DataFrame, forward: Column, back: Column) -> DataFrame:
+    """Rows ``(a, b, n)`` as ``(user_id, candidate_id, n)`` in each wanted direction."""
+    ways = [
+        F.when(wanted, F.struct(F.col(user).alias("user_id"), F.col(other).alias("candidate_id"), "n"))
+        for wanted, user, other in ((forward, "a", "b"), (back, "b", "a"))
+    ]
+    return counts.select(F.explode(F.array_compact(F.array(*ways))).alias("way")).select("way.*")
+
+
 def mutual_friend_counts(listed: DataFrame) -> DataFrame:
     """``(user_id, candidate_id, n)`` with ``n = |L(u) & L(c)| >= 1``."""
-    return friends_of_friends(listed).groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("n"))
+    return _directions(common_friend_counts(listed), F.lit(True), F.lit(True))
 
 
 def non_friend_candidates(listed: DataFrame) -> DataFrame:
-    """Mutual-friend counts of pairs where the candidate is not in the user's list."""
-    friends = listed.select("user_id", F.col("friend_id").alias("candidate_id"))
-    return mutual_friend_counts(listed).join(friends, ["user_id", "candidate_id"], "left_anti")
+    """Mutual-friend counts of pairs where the candidate is not in the user's list.
+
+    The lists are checked on the counted pairs, before those are turned into both
+    directions, so the check reuses the partitioning of the count.
+    """
+    known = listed.groupBy(F.least("user_id", "friend_id").alias("a"), F.greatest("user_id", "friend_id").alias("b")).agg(
+        F.bool_or(F.col("user_id") < F.col("friend_id")).alias("forward"),
+        F.bool_or(F.col("user_id") > F.col("friend_id")).alias("back"),
+    )
+    counts = common_friend_counts(listed).join(known, ["a", "b"], "left")
+    return _directions(counts, ~F.coalesce("forward", F.lit(False)), ~F.coalesce("back", F.lit(False)))
 
 
 def reciprocity_violations(listed: DataFrame) -> DataFrame:

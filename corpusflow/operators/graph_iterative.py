@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.session import work_folder
+from corpusflow.session import remove_made, work_folder
 
 
 class Rounds:
@@ -44,14 +44,9 @@ class Rounds:
         if not keep:
             self.made.append(path)
             while len(self.made) > self.keep:
-                self._remove(self.made.pop(0))
+                remove_made(self.spark, self.made.pop(0))
         return self.spark.read.parquet(path)
 
-    def _remove(self, path: str) -> None:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
-
 
 def _inputs(undirected: DataFrame, verts: DataFrame, name: str) -> tuple[DataFrame, DataFrame, Rounds]:
     """Materialize the graph once so every round joins a short plan."""
@@ -178,7 +173,8 @@ def core_numbers(undirected: DataFrame, verts: DataFrame) -> DataFrame:
     settle at the core numbers.  After the first round only vertices with a
     neighbour that changed are recomputed (the others' inputs are unchanged), so
     later rounds touch a shrinking part of the edges.  The h-index is computed from
-    counts per distinct (capped) neighbour value, never from a collected list.
+    counts per distinct (capped) neighbour value, never from a collected list; edges
+    are then partitioned by ``dst``, so a hub's edges are counted in many tasks first.
     """
     undirected, verts, store = _inputs(undirected, verts, "core_numbers")
     deg = undirected.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -192,8 +188,8 @@ def core_numbers(undirected: DataFrame, verts: DataFrame) -> DataFrame:
         active = undirected.join(moved, "dst", "left_semi").select("src")
         edges = undirected.join(active, "src", "left_semi")
         nbr_vals = (
-            edges.join(core.select(F.col("user_id").alias("dst"), F.col("core").alias("cu")), "dst")
-            .join(core.select(F.col("user_id").alias("src"), F.col("core").alias("cv")), "src")
+            edges.join(core.select(F.col("user_id").alias("src"), F.col("core").alias("cv")), "src")
+            .join(core.select(F.col("user_id").alias("dst"), F.col("core").alias("cu")), "dst")
             .select("src", F.least("cu", "cv").alias("val"))
         )
         per_val = nbr_vals.groupBy("src", "val").agg(F.count(F.lit(1)).alias("k"))

@@ -22,18 +22,18 @@ def approx_distinct(df: DataFrame, *cols: str, lg_k: int = 16) -> DataFrame:
     return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias("estimate"))
 
 
-def count_min_table(df: DataFrame, col: str, eps: float, delta: float, seed: int = 17) -> DataFrame:
-    """A count-min sketch of ``col`` as a table ``(row, cell, n)``.
+def count_min_table(counts: DataFrame, col: str, eps: float, delta: float, seed: int = 17) -> DataFrame:
+    """A count-min sketch of counted values ``(col, n)`` as a table ``(row, cell, n)``.
 
     ``depth = ceil(ln(1/delta))`` rows of ``width = ceil(e/eps)`` counters; each value
-    adds one to one cell per row.  The table has at most ``depth * width`` rows, a
+    adds its count to one cell per row.  The table has at most ``depth * width`` rows, a
     size fixed by the parameters and not by the data.
     """
     width = math.ceil(math.e / eps)
     depth = math.ceil(math.log(1.0 / delta))
-    rows = df.select(F.col(col).alias("v"), F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
-    cells = rows.select("row", F.pmod(F.xxhash64("v", "row", F.lit(seed)), F.lit(width)).alias("cell"))
-    return cells.groupBy("row", "cell").agg(F.count(F.lit(1)).alias("n")), width, depth
+    rows = counts.select(F.col(col).alias("v"), "n", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
+    cells = rows.select("row", F.pmod(F.xxhash64("v", "row", F.lit(seed)), F.lit(width)).alias("cell"), "n")
+    return cells.groupBy("row", "cell").agg(F.sum("n").alias("n")), width, depth
 
 
 def count_min_estimates(

@@ -27,8 +27,9 @@ def copurchase_edges(spark: SparkSession, tables: str) -> DataFrame:
         )
         .distinct()
     )
-    pairs = G.member_pairs(bought, ["part", "month"], "user_id", "user_id", "friend_id")
-    return pairs.select("user_id", "friend_id").distinct()
+    pairs = G.member_pairs(bought, ["part", "month"], "user_id", "a", "b").where(F.col("a") < F.col("b"))
+    once = pairs.select(F.col("a").alias("user_id"), F.col("b").alias("friend_id")).distinct()
+    return G.both_ways(once)
 
 
 def copurchase_recommendations(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:

@@ -39,11 +39,10 @@ def approx_word_frequencies(
 ) -> DataFrame:
     """Count-min estimate of every folded word's count: never under, and over by at
     most ``eps`` of all tokens with probability ``1 - delta`` per word."""
-    toks = folded_alnum_tokens(spark, tables)
-    sketch, width, depth = SK.count_min_table(toks, "word", eps, delta)
+    counts = materialize(folded_alnum_tokens(spark, tables).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    sketch, width, depth = SK.count_min_table(counts, "word", eps, delta)
     sketch = sketch.checkpoint(eager=True)
-    words = toks.select("word").distinct()
-    return SK.count_min_estimates(words, "word", sketch, width, depth).select("word", F.col("n").cast("double"))
+    return SK.count_min_estimates(counts.select("word"), "word", sketch, width, depth).select("word", F.col("n").cast("double"))
 
 
 def approx_top_words(spark: SparkSession, tables: str, share: float = 0.001) -> DataFrame:

@@ -71,8 +71,8 @@ def _sum_counts(pdf: pd.DataFrame) -> pd.DataFrame:
 def custom_group_reduce(spark: SparkSession, tables: str) -> DataFrame:
     """Merge partial word counts with a user-supplied pandas reducer.
 
-    The reducer is a combiner, so each word is first reduced inside every input
-    partition and a hot word never loads all its lines into one task.
+    The reducer is a combiner, so each word is first reduced inside every Arrow
+    batch and a hot word never loads all its lines into one task.
     """
     lines = word_count_lines(spark, tables).withColumn("lines", F.lit(1).cast("long"))
     return extend.custom_group_reduce(

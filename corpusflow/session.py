@@ -55,6 +55,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/corpusflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself in this run."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
