@@ -140,6 +140,34 @@ def body_breaks(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(f"({LINE_BREAK})"), 1)
 
 
+def running_sums(values: Column) -> Column:
+    """Sums of an array of longs up to and including each element.
+
+    Every pass adds the value ``2^k`` places before, so ``n`` elements take ``log2(n)`` passes.
+    """
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+    return F.aggregate(
+        passes,
+        values,
+        lambda sums, k: F.transform(
+            sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.call_function("shiftleft", F.lit(1), k)), F.lit(0).cast("long"))
+        ),
+    )
+
+
+def line_starts(body: Column, lines: Column) -> Column:
+    """Byte offset of each of a body's ``lines`` in UTF-8, terminators and a leading mark counted.
+
+    The first line starts at 0, as its mark is part of the file and not of the line.
+    """
+    spans = F.zip_with(
+        lines, body_breaks(body), lambda line, brk: (F.octet_length(line) + F.coalesce(F.length(brk), F.lit(0))).cast("long")
+    )
+    mark = F.when(body.startswith(BOM), F.lit(3)).otherwise(F.lit(0)).cast("long")
+    first = F.array(F.lit(0).cast("long"))
+    return F.concat(first, F.transform(running_sums(spans), lambda x: x + mark))
+
+
 def lf_lines(text: Column) -> Column:
     """Lines of a text split at LF only; a final LF adds no line; null or '' gives none."""
     pieces = F.split(text, "\n", -1)

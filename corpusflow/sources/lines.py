@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions import text as T
@@ -31,38 +31,15 @@ def file_lines_with_offsets(files: DataFrame, *carry: str, key: str = "file_id")
 
     Offsets start at 0 in each file and count terminators (CRLF is two bytes); a
     leading BOM is not part of the first line (offset 0) but its three bytes count
-    in the offsets of every later line.  The running sum is a window per ``file_id``; the body
-    rows are hashed by ``file_id`` first so the window needs no second shuffle.
+    in the offsets of every later line.  A body lies in one row, so its offsets are
+    summed inside that row and no line is shuffled.
     """
-    n = default_parallelism(files.sparkSession)
-    rest = [c for c in carry if c != key]
-    keyed = files.select(key, *rest, "body")
-    if keyed.rdd.getNumPartitions() < n:
-        keyed = keyed.repartition(n, key)
-    body = F.col("body")
-    exploded = keyed.select(
-        key,
-        *rest,
-        F.when(body.startswith(T.BOM), F.lit(3)).otherwise(F.lit(0)).alias("_bom"),
-        F.posexplode(F.arrays_zip(T.body_lines(body).alias("line"), T.body_breaks(body).alias("brk"))).alias(
-            "_pos", "_lb"
-        ),
-    ).select(
-        "*",
-        (F.col("_pos").cast("long") + 1).alias("line_no"),
-        F.col("_lb.line").alias("line"),
-        (F.octet_length(F.col("_lb.line")) + F.coalesce(F.length(F.col("_lb.brk")), F.lit(0))).alias("_span"),
-    )
-    before = Window.partitionBy(key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    return exploded.select(
-        key,
-        *rest,
-        "line_no",
-        F.when(F.col("line_no") == 1, F.lit(0))
-        .otherwise(F.col("_bom") + F.coalesce(F.sum("_span").over(before), F.lit(0)))
-        .cast("long")
-        .alias("offset"),
-        "line",
+    kept = [key, *(c for c in carry if c != key)]
+    split = files.select(*kept, "body", T.body_lines(F.col("body")).alias("_lines"))
+    starts = split.select(*kept, "_lines", T.line_starts(F.col("body"), F.col("_lines")).alias("_starts"))
+    rows = F.arrays_zip(F.col("_lines").alias("line"), F.slice("_starts", 1, F.size("_lines")).alias("offset"))
+    return starts.select(*kept, F.posexplode(rows).alias("_pos", "_row")).select(
+        *kept, (F.col("_pos").cast("long") + 1).alias("line_no"), F.col("_row.offset").alias("offset"), F.col("_row.line").alias("line")
     )
 
 
