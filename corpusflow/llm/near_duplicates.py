@@ -161,6 +161,28 @@ def candidate_pairs(signatures: DataFrame, least: float) -> DataFrame:
     return _sorted_neighbours(crowd, COMPONENTS, REACH, least).distinct()
 
 
+def _both_ways(links: DataFrame, one: str, two: str) -> DataFrame:
+    """Links ``(a, b)`` in both directions, with the ends named ``one`` and ``two``."""
+    ways = [F.struct(F.col(x).alias(one), F.col(y).alias(two)) for x, y in (("a", "b"), ("b", "a"))]
+    return links.select(F.explode(F.array(*ways)).alias("way")).select("way.*")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """``(id, component)``: the smallest id reachable from every linked document.
+
+    Each document first moves to the smallest id among itself and its neighbours.  Links between
+    documents that moved to the same place are done with, so a crowd of mutual copies leaves few
+    links for the rounds that follow.
+    """
+    moved = _both_ways(links, "id", "other").groupBy("id").agg(F.min("other").alias("low")).select("id", F.least("id", "low").alias("low"))
+    moved = materialize(moved, "smallest-neighbours")
+    ends = links.join(moved.select(F.col("id").alias("a"), F.col("low").alias("one")), "a").join(moved.select(F.col("id").alias("b"), F.col("low").alias("two")), "b")
+    left = ends.where("one != two").select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
+    edges = materialize(_both_ways(left, "src", "dst"), "links-left")
+    found = connected_components(edges, edges.select(F.col("src").alias("user_id")).distinct())
+    return moved.join(found.withColumnRenamed("user_id", "low"), "low", "left").select("id", F.coalesce("component", "low").alias("component"))
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Groups of documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -189,10 +211,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
         .mapInArrow(_linked(percent), "a long, b long")
     )
     links = materialize(links, "links")
-    both = links.select(F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))).alias("e")).select("e.*")
-    components = connected_components(both, both.select(F.col("src").alias("user_id")).distinct())
+    components = _components(links)
     labels = materialize(
-        classes.join(components.withColumnRenamed("user_id", "id"), "id", "left").select(*same, F.coalesce("component", "id").alias("component")), "class-labels"
+        classes.join(components, "id", "left").select(*same, F.coalesce("component", "id").alias("component")), "class-labels"
     )
     return signed.select("doc_id", *same).join(labels, same, "left").select(
         "doc_id",
