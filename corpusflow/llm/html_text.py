@@ -29,6 +29,7 @@ LABEL = "data-main"
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("script style head title noscript template svg math iframe object canvas select option datalist textarea button audio video".split())
+HEAD = set("base link meta noscript script style template title".split())
 BLOCKS = {
     "main": "article main",
     "part": "div section center td th details",
@@ -86,7 +87,14 @@ class Page(HTMLParser):
     def _space(self) -> None:
         self.text.append((-1, " "))
 
+    def _end_head(self) -> None:
+        """A page may leave out ``</head>``; whatever can't stand in a head ends it."""
+        if self.unseen == ["head"]:
+            self.unseen.clear()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if self.unseen or tag in UNSEEN:
             if tag not in VOID:
                 self.unseen.append(tag)
@@ -108,7 +116,10 @@ class Page(HTMLParser):
         self.open.append((tag, node))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # the only unseen elements that can close themselves
+            self._end_head()
+        else:
+            self.handle_starttag(tag, attrs)
 
     def _close(self, tag: str, limits) -> None:
         """End the innermost open ``tag``, unless an element of ``limits`` stands between."""
@@ -141,6 +152,8 @@ class Page(HTMLParser):
                 del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if self.unseen:
             return
         node = self.open[-1][1]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpusflow.llm.html_text import chosen, extracted_text, train_node_trees
+from corpusflow.llm.html_text import Page, chosen, extracted_text, train_node_trees
 from corpusflow.llm.quotations import linked_conversations
 from corpusflow.llm.secret_scan import scanned_secrets, train_forest
 from corpusflow.llm.url_filter import judged_urls, train_url_model
@@ -26,6 +26,13 @@ def test_page_text(spark):
     assert extracted_text(pages.where("false"), trees).count() == 0
 
 
+def test_left_out_head_end_and_self_closed_drawings_hide_nothing():
+    seen = lambda html: "".join(text for _, text in Page(html).text).split()
+    assert seen("<head><meta charset=utf-8><title>t</title><style>s</style><body><p>one<p>two") == ["one", "two"]
+    assert seen("<head><title>t</title><p>one") == seen("<head><title>t</title>one") == ["one"]
+    assert seen('<p>one <svg width="1"/> two <math/> three <svg><path/><text>no</text></svg> four') == ["one", "two", "three", "four"]
+
+
 def test_nothing_is_kept_inside_a_dropped_element():
     assert chosen([-1, 0, 1, 0], [0.9, 0.01, 0.6, 0.8]) == [True, False, False, True]
 
