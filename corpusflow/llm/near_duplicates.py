@@ -8,10 +8,15 @@ sparse region a neighbour may share three components, in a crowd of loosely simi
 only close ones, sharing many, end up side by side.  Every proposal is confirmed on the full
 sets, and confirmed links are closed into components.
 
-Work per document is fixed (orders x neighbours), so a group of any size adds rows in
-proportion to its members.  A range partition holds rows of one or more orders and is as
-large as any other, however common a prefix is; a pair that a partition border or a crowd
-separates in one order meets in others.
+Work per document in this search is fixed (orders x neighbours), so a group of any size adds
+rows in proportion to its members.  A range partition holds rows of one or more orders and is
+as large as any other, however common a prefix is.
+
+Where many texts share a long passage, others can stand between two near copies in every order.
+Rows whose company goes on beyond their reach or their partition are therefore compared once
+more, exactly: two sets that overlap enough share one of their rarest shingles.  Only pairs that
+the first search left in different components are of interest there, so a crowd of mutual
+copies adds none.
 """
 
 from __future__ import annotations
@@ -35,6 +40,8 @@ ORDERS = 24
 PREFIX = 10
 REACH = 24
 LEAST_PREFIX = 3
+BUCKETS = 1 << 18  # of shingles, to tell rare ones from common ones
+HOLDERS = 1000  # rows of one shingle that a task compares with all others
 
 _FACTORS = W.mix(np.arange(1, COMPONENTS + EXTRA + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -51,7 +58,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, values, sizes in _sets(batch.column(1)):
             signature = np.empty((last - first, COMPONENTS + EXTRA), ">u2")
             for k, factor in enumerate(_FACTORS):
-                signature[:, k] = W.per_row(np.minimum, values * factor, sizes) >> np.uint64(48)
+                # mixed first, since the minimum of a long text has only zeros in its upper bits
+                signature[:, k] = W.mix(W.per_row(np.minimum, values * factor, sizes)) >> np.uint64(48)
             signature = np.concatenate([_octets(signature[:, :COMPONENTS]), signature[:, COMPONENTS:].astype(np.uint8)], axis=1)
             prints = [W.per_row(np.add, W.mix(values + np.uint64(k)), sizes).view(np.int64) for k in (1, 2)]
             width = np.full(last - first, signature.shape[1])
@@ -100,27 +108,46 @@ def _agreement(one: np.ndarray, two: np.ndarray) -> np.ndarray:
 
 def _neighbours(reach: int, least: float):
     """Pairs of sorted rows at most ``reach`` apart that share LEAST_PREFIX components in front
-    and agree in at least ``least`` of all components they hold."""
+    and agree in at least ``least`` of all components they hold.
+
+    A row that may share as many with rows beyond its reach or its partition is paired with itself.
+    """
+    front = slice(0, 2 * LEAST_PREFIX + 2)
+
+    def pairs(one: np.ndarray, two: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids = None, np.zeros(0, np.int64)
+        keys, ids, top, seen = None, np.zeros(0, np.int64), None, 0
         for batch in batches:
             if not len(batch):
                 continue
             fresh, matrix = len(ids), _matrix(batch.column(0))
+            top = matrix[0, front].copy() if top is None else top
             keys = matrix if keys is None else np.concatenate([keys, matrix])
             ids = np.concatenate([ids, batch.column(1).to_numpy()])
-            for gap in range(1, reach + 1):
+            if seen <= reach:
+                first = slice(fresh, fresh + reach + 1 - seen)
+                cut = ids[first][(keys[first, front] == top).all(axis=1)]
+                yield pairs(cut, cut)
+            seen += len(matrix)
+            for gap in range(1, reach + 2):
                 start = max(0, fresh - gap)
                 a, b = np.arange(start, len(ids) - gap), np.arange(start + gap, len(ids))
-                near = (keys[a, : 2 * LEAST_PREFIX + 2] == keys[b, : 2 * LEAST_PREFIX + 2]).all(axis=1)
+                near = (keys[a, front] == keys[b, front]).all(axis=1)
                 a, b = a[near], b[near]
+                if gap > reach:
+                    cut = np.unique(ids[np.concatenate([a, b])])
+                    yield pairs(cut, cut)
+                    break
                 if least:
                     good = _agreement(keys[a], keys[b]) >= least
                     a, b = a[good], b[good]
-                one, two = ids[a], ids[b]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
-            keys, ids = keys[-reach:], ids[-reach:]
+                yield pairs(ids[a], ids[b])
+            keys, ids = keys[-reach - 1 :], ids[-reach - 1 :]
+        if keys is not None:
+            cut = ids[(keys[:, front] == keys[-1, front]).all(axis=1)]
+            yield pairs(cut, cut)
 
     return pair
 
@@ -150,7 +177,8 @@ def _sorted_neighbours(signatures: DataFrame, depth: int, reach: int, least: flo
 
 
 def candidate_pairs(signatures: DataFrame, least: float) -> DataFrame:
-    """Distinct pairs ``(a, b)``, a < b, of ``signatures(id, signature)`` worth confirming.
+    """Distinct pairs ``(a, b)``, a < b, of ``signatures(id, signature)`` worth confirming, and
+    a pair ``(a, a)`` for every row that may have partners which the search didn't reach.
 
     Short prefixes first find the rows that have company at all.  Only those are sorted again by
     their whole signatures, and look further along each order.
@@ -161,6 +189,61 @@ def candidate_pairs(signatures: DataFrame, least: float) -> DataFrame:
     return _sorted_neighbours(crowd, COMPONENTS, REACH, least).distinct()
 
 
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        found += np.bincount(_bucket(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)), minlength=BUCKETS)
+    used = np.flatnonzero(found)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["bucket", "n"])
+
+
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def _rarest(percent: int, counts: np.ndarray):
+    """The shingles of each set, rarest first, of which any set that overlaps by ``percent`` holds
+    one; ``rest`` is the number of shingles from there to the most common one."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            picked, sizes = [np.zeros(0, np.uint64)], []
+            for row in batch.column(2):
+                values = np.frombuffer(row.as_buffer(), np.uint64)
+                sizes.append(len(values))
+                picked.append(values[np.lexsort((values, counts[_bucket(values)]))][: len(values) * (100 - percent) // 100 + 1])
+            made = np.array([len(x) for x in picked[1:]], np.int64)
+            place = np.arange(made.sum()) - np.repeat(np.cumsum(made) - made, made)
+            n = np.repeat(np.array(sizes, np.int64), made)
+            ids, components = (np.repeat(batch.column(k).to_numpy(), made) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.concatenate(picked).view(np.int64), ids, components, n, n - place)], ["shingle", "id", "component", "n", "rest"])
+
+    return pick
+
+
+def _pairs_by_rare_shingles(crowd: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``(a, b)`` of ``crowd(id, component, shingles)`` in different components that may
+    overlap by ``percent``.
+
+    The smaller set of a pair has a shared shingle even further in front, so the passage of a crowd
+    that overlaps less than wanted brings no pairs together.  Rows of a shingle with many holders are
+    dealt over several tasks.
+    """
+    found = crowd.select("shingles").mapInArrow(_shingle_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    rare = materialize(crowd.select("id", "component", "shingles").mapInArrow(_rarest(percent, counts), "shingle long, id long, component long, n long, rest long"), "rare-shingles")
+    holders = rare.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = holders.where("low < high").select("shingle", F.ceil(F.col("holders") / HOLDERS).cast("int").alias("parts"))
+    rare = materialize(rare.join(shared, "shingle"), "shared-shingles")
+    side = lambda name, part: rare.select("shingle", part.alias("part"), F.struct("id", "component", "n", "rest").alias(name))
+    one = side("one", F.pmod(F.hash("id"), F.col("parts"))).where((100 + percent) * F.col("one.rest") >= 2 * percent * F.col("one.n"))
+    two = side("two", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    enough = (100 + percent) * F.least("one.rest", "two.rest") >= percent * (F.col("one.n") + F.col("two.n"))
+    met = one.join(two, ["shingle", "part"]).where((F.struct("one.n", "one.id") < F.struct("two.n", "two.id")) & (F.col("one.component") != F.col("two.component")) & enough)
+    return met.select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
+
+
 def _both_ways(links: DataFrame, one: str, two: str) -> DataFrame:
     """Links ``(a, b)`` in both directions, with the ends named ``one`` and ``two``."""
     ways = [F.struct(F.col(x).alias(one), F.col(y).alias(two)) for x, y in (("a", "b"), ("b", "a"))]
@@ -200,18 +283,23 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     full = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["print1", "print2", "n_shingles"]
     classes = materialize(full.groupBy(same).agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "equal-sets")
-    # over 192 components, the agreement falls 0.1 short of a similarity of 0.85 once in 10,000 pairs
-    pairs = materialize(candidate_pairs(classes, percent / 100 - 0.1), "candidate-pairs")
+    # the agreement falls four standard deviations short of the similarity less than once in 10,000 pairs
+    share = percent / 100
+    pairs = materialize(candidate_pairs(classes, share - 4 * (share * (1 - share) / (COMPONENTS + EXTRA)) ** 0.5), "candidate-pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-documents")
     sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "id long, shingles binary"), "shingle-sets").dropDuplicates(["id"])
-    links = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
-        .select("a", "b", "one", "two")
-        .mapInArrow(_linked(percent), "a long, b long")
-    )
-    links = materialize(links, "links")
-    components = _components(links)
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
+        return materialize(both.select("a", "b", "one", "two").mapInArrow(_linked(percent), "a long, b long"), name)
+
+    links = confirmed(pairs.where("a < b"), "links")
+    components = materialize(_components(links), "components")
+    crowd = pairs.where("a = b").select(F.col("a").alias("id")).join(components, "id", "left").join(sets, "id")
+    crowd = materialize(crowd.select("id", F.coalesce("component", "id").alias("component"), "shingles"), "crowd-sets")
+    missed = confirmed(_pairs_by_rare_shingles(crowd, percent), "links-in-crowds")
+    if missed.limit(1).count():
+        components = _components(links.union(missed))
     labels = materialize(
         classes.join(components, "id", "left").select(*same, F.coalesce("component", "id").alias("component")), "class-labels"
     )

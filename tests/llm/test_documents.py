@@ -8,14 +8,18 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from corpusflow.llm import near_duplicates
 from corpusflow.llm import packing as P
 from corpusflow.llm.decontamination import benchmark_leaks, without_leaks
 from corpusflow.llm.hidden_markov import Model, SYMBOLS, forward_scores, text_likelihoods
 from corpusflow.llm.line_frequency import cleaned_documents, judged_documents
 from corpusflow.llm.mixing import leaf_budgets, mixed_documents, mixed_selection
-from corpusflow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from corpusflow.llm.near_duplicates import _signatures, near_duplicate_groups, without_near_duplicates
+
+from .conftest import made_up_text
 
 
 def words(text):
@@ -47,6 +51,26 @@ def test_near_duplicates_equal_all_pairs(documents, texts, nothing):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_copies_are_found_in_a_crowd(spark, monkeypatch):
+    """All texts share a passage; with few orders, a small crowd parts near copies as a large one does."""
+    monkeypatch.setattr(near_duplicates, "ORDERS", 6)
+    monkeypatch.setattr(near_duplicates, "REACH", 2)
+    passage, rows = made_up_text(1, 163).split(), []
+    for k in range(600):
+        own = [f"own{k}x{j}" for j in range(25)]
+        rows.append((k, " ".join(passage + own)))
+        if k < 40:
+            rows.append((10_000 + k, " ".join(passage + own[:11] + [f"new{k}x{j}" for j in range(14)])))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(10_000 + k, k) for k in range(40)}
+
+
+def test_signatures_of_very_long_texts_differ():
+    texts = pa.array([" ".join(f"{name}{k}" for k in range(600_000)) for name in "ab"])
+    one, two = (np.frombuffer(b.column(4)[0].as_py(), np.uint8) for b in _signatures([pa.RecordBatch.from_arrays([pa.array([1, 2]), texts], ["doc_id", "text"])]))
+    assert (one == two).mean() < 0.1
+
+
 def test_quality_measures_and_frequent_lines(spark, documents, texts, nothing):
     got = {r["doc_id"]: r for r in judged_documents(documents).collect()}
     for i, t in texts:
