@@ -17,8 +17,9 @@ from corpusflow.functions import text as T
 from corpusflow.functions.exports import parse_bigram_line
 from corpusflow.operators import keyed as K
 from corpusflow.operators import text as X
-from corpusflow.session import materialize, work_folder
+from corpusflow.session import checkpoint_root, materialize, work_folder
 from corpusflow.sources import text_folders as io
+from corpusflow.sources.byte_ranges import read_lines_with_offsets
 from corpusflow.sources.lines import file_lines, file_lines_with_offsets
 from corpusflow.sources.tables import read_table
 
@@ -299,20 +300,20 @@ def top_next_words(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
 
 def identity_line_dump(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every line with its byte offset, globally ordered by offset then line, as text."""
+    checkpoint_root(spark)
     out = output or work_folder(spark, "identity_line_dump")
-    lines = line_offsets(spark, tables)
-    lines.orderBy("offset", "line").select(io.kv_line("offset", "line")).write.mode("errorifexists").text(out)
-    kv = io.read_kv(spark, out)
-    return kv.select(F.col("key").cast("long").alias("offset"), F.col("value").alias("line")).orderBy(
-        "offset", "line"
-    )
+    if io.path_exists(spark, out):
+        raise FileExistsError(f"{out} already exists")
+    # the checkpoint keeps the sorted partitions in order, so the rows are sorted once
+    ordered = line_offsets(spark, tables).select("offset", "line").orderBy("offset", "line").checkpoint()
+    ordered.select(io.kv_line("offset", "line")).write.mode("errorifexists").text(out)
+    return ordered
 
 
 def identity_dump_files(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
     """The identity job over text files: every line of every input file with its
     byte offset, written as ``offset<TAB>line`` in offset order (ties by line)."""
-    files = io.read_text_files(spark, *inputs)
-    lines = file_lines_with_offsets(files, key="path")
+    lines = read_lines_with_offsets(spark, *inputs)
     lines.orderBy("offset", "line").select(io.kv_line("offset", "line")).write.mode("errorifexists").text(output)
 
 

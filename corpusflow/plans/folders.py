@@ -10,7 +10,7 @@ from corpusflow.operators import text as X
 from corpusflow.plans import corpus as C
 from corpusflow.session import work_folder
 from corpusflow.sources import text_folders as io
-from corpusflow.sources.lines import file_lines
+from corpusflow.sources.byte_ranges import RANGE_BYTES, read_lines_with_offsets
 
 
 def folder_word_count(spark: SparkSession, folders: Sequence[str], output: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def folder_word_count(spark: SparkSession, folders: Sequence[str], output: str |
 
     Fails if ``output`` exists.
     """
-    lines = file_lines(io.read_text_files(spark, *folders), "path")
+    lines = io.read_text_lines(spark, *folders)
     return C.export_counts(X.word_count(lines), output or work_folder(spark, "folder_word_count"))
 
 
@@ -31,7 +31,15 @@ def folder_next_word(spark: SparkSession, folders: Sequence[str], output: str |
     for part in ("intermediate", "output"):
         if io.path_exists(spark, f"{base}/{part}"):
             raise FileExistsError(f"{base}/{part}")
-    lines = file_lines(io.read_text_files(spark, *folders), "path")
+    lines = io.read_text_lines(spark, *folders)
     io.write_kv(X.bigram_count(lines), C.pair_key(), "n", f"{base}/intermediate")
     C.stage_two(spark, f"{base}/intermediate", f"{base}/output", mode="errorifexists")
     return C.read_next_words(spark, f"{base}/output")
+
+
+def folder_line_offsets(spark: SparkSession, folders: Sequence[str], range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``(path, offset, line)``: every line of all files in ``folders`` with the byte at which it starts.
+
+    Files may be larger than a task's memory; each is read in ranges of ``range_bytes``.
+    """
+    return read_lines_with_offsets(spark, *folders, range_bytes=range_bytes)

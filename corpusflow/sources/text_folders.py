@@ -61,16 +61,6 @@ def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.text(list(paths)).withColumnRenamed("value", "line")
 
 
-def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row ``(path, body)`` per text file under ``paths``.
-
-    Each file is read whole, so the byte offsets of its lines can be computed like
-    those of ``text_files`` bodies; a file must fit in one row.
-    """
-    df = spark.read.text(list(paths), wholetext=True)
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-
-
 def read_kv(spark: SparkSession, path: str) -> DataFrame:
     """Read ``KEY<TAB>VALUE`` lines back as ``(key, value)``, splitting at the first tab."""
     line = F.col("value")

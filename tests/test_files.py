@@ -4,12 +4,16 @@ existing folder, sorted shards, and the restart of the two-stage job."""
 from __future__ import annotations
 
 import glob
+import io as io_module
 import os
+import random
+import re
 
 import pytest
 
 from corpusflow.plans import corpus as C
 from corpusflow.sources import text_folders as io
+from corpusflow.sources.byte_ranges import range_lines, read_lines_with_offsets
 
 from conftest import rows
 
@@ -31,14 +35,41 @@ def test_identity_dump_of_two_files(spark, scratch):
     assert os.path.exists(f"{scratch}/out/_SUCCESS")
 
 
-def test_file_offsets_count_bytes_bom_and_crlf(spark, scratch):
-    os.makedirs(f"{scratch}/in")
-    with open(f"{scratch}/in/a.txt", "wb") as f:
-        f.write(b"\xef\xbb\xbfa\xc3\xb1o\r\nb\rc\n\nd")
-    from corpusflow.sources.lines import file_lines_with_offsets
+def offsets_by_hand(data: bytes) -> list[tuple[int, bytes]]:
+    mark = 3 if data.startswith(b"\xef\xbb\xbf") else 0
+    starts = [0, *(m.end() for m in re.finditer(rb"\r\n|\r|\n", data))]
+    lines = [(s, data[max(s, mark) :]) for s in starts if s < len(data)]
+    return [(s, re.split(rb"[\r\n]", line)[0]) for s, line in lines]
+
+
+def test_lines_keep_their_offsets_wherever_a_file_is_cut():
+    """Made-up bytes with terminators and marks at all borders of ranges and blocks."""
+    draw = random.Random(3)
+    pieces = [b"\r", b"\n", b"\r\n", b"\xef\xbb\xbf", b"a", b"bb", b"\xc3\xb1", b"\n\n", b"\r\r\n"]
+    for _ in range(3000):
+        data = b"".join(draw.choices(pieces, k=draw.randint(0, 12)))
+        data = b"\xef\xbb\xbf" + data if draw.random() < 0.4 else data
+        step, block, got = draw.randint(1, 12), draw.randint(1, 9), []
+        for first in range(0, len(data), step):
+            for offsets, lines in range_lines(io_module.BytesIO(data), first, min(len(data), first + step), len(data), block):
+                got += zip(offsets.tolist(), [x.as_buffer().to_pybytes() for x in lines])
+        assert got == offsets_by_hand(data)
 
-    lines = file_lines_with_offsets(io.read_text_files(spark, f"{scratch}/in"), key="path")
-    assert sorted((r.offset, r.line) for r in lines.collect()) == [(0, "año"), (9, "b"), (11, "c"), (13, ""), (14, "d")]
+
+def test_offsets_of_files_in_small_ranges(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    made = {"a.txt": b"\xef\xbb\xbfa\xc3\xb1o\r\nb\rc\n\nd", "b.txt": b"", "c.txt": b"\xef\xbb\xbf", "d.txt": b"long line " * 400_000 + b"\r\nend\r"}
+    for name, data in made.items():
+        with open(f"{scratch}/in/{name}", "wb") as f:
+            f.write(data)
+    for size in (7, 1 << 20):
+        if size == 7:
+            paths = [f"{scratch}/in/{n}" for n in ("a.txt", "b.txt", "c.txt")]
+        else:
+            paths = [f"{scratch}/in"]
+        got = read_lines_with_offsets(spark, *paths, range_bytes=size).collect()
+        want = [(os.path.basename(n), o, line.decode()) for n, data in made.items() if size > 7 or n != "d.txt" for o, line in offsets_by_hand(data)]
+        assert sorted((os.path.basename(r.path), r.offset, r.line) for r in got) == sorted(want)
 
 
 def test_second_write_fails(spark, sf0001, scratch):
