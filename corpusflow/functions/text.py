@@ -80,6 +80,12 @@ def has_alnum(token: Column) -> Column:
     return token.rlike(ALNUM_CHAR)
 
 
+def folded_words(text: Column) -> Column:
+    """Lower-cased runs of word characters that hold a letter or digit, in order."""
+    runs = F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHAR}+"), 0)
+    return F.filter(runs, has_alnum)
+
+
 def initial(token: Column) -> Column:
     """First Unicode letter or digit of a token, '' when it has none."""
     return F.regexp_extract(token, ALNUM_CHAR, 0)

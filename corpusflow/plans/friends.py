@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions import graph as GF
 from corpusflow.operators import graph as G
 from corpusflow.operators import graph_iterative as GI
+from corpusflow.operators.keyed import top_n_per_key
 from corpusflow.session import materialize, work_folder
 from corpusflow.sources import text_folders as io
 from corpusflow.sources.tables import read_table
@@ -134,6 +135,21 @@ def friend_recommendations(spark: SparkSession, tables: str, output: str | None
     return kv.select(F.col("key").cast("long").alias("user_id"), F.col("value").alias("recommendations"))
 
 
+def friend_recommendation_recall(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """How many hidden friends each user gets recommended: ``(user_id, hidden, found)``.
+
+    A tenth of the listed friendships is hidden, those whose ids end in digits that add up to 0 or
+    10; recommendations come from the rest.
+    """
+    ids = (F.col("user_id") % 10 + F.col("friend_id") % 10) % 10
+    edges = materialize(listed(spark, tables).withColumn("hidden", ids == 0), "friend_edges")
+    candidates = G.non_friend_candidates(edges.where("not hidden").drop("hidden"))
+    best = top_n_per_key(candidates, ["user_id"], [F.col("n").desc(), F.col("candidate_id").asc()], n)
+    found = best.select("user_id", F.col("candidate_id").alias("friend_id"), F.lit(1).alias("found"))
+    hidden = edges.where("hidden").join(found, ["user_id", "friend_id"], "left")
+    return hidden.groupBy("user_id").agg(F.count("*").alias("hidden"), F.count("found").alias("found"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _LISTS_SQL = rf"""
@@ -214,3 +230,13 @@ r AS (SELECT user_id, candidate_id, row_number() OVER (PARTITION BY user_id ORDE
 lists AS (SELECT user_id, string_agg(candidate_id::VARCHAR, ',' ORDER BY k) AS recs FROM r WHERE k <= 10
           GROUP BY user_id)
 SELECT u.user_id, coalesce(lists.recs, '') AS recommendations FROM users u LEFT JOIN lists USING (user_id)"""
+
+
+FRIEND_RECOMMENDATION_RECALL_SQL = f"""WITH {_LISTS_SQL},
+h AS (SELECT *, (user_id % 10 + friend_id % 10) % 10 = 0 AS hidden FROM listed), k AS (SELECT * FROM h WHERE NOT hidden),
+m AS (SELECT a.user_id, b.user_id AS candidate_id, count(*) AS n FROM k a JOIN k b ON a.friend_id = b.friend_id AND a.user_id <> b.user_id
+      GROUP BY ALL),
+r AS (SELECT m.user_id, candidate_id AS friend_id FROM m ANTI JOIN k ON k.user_id = m.user_id AND k.friend_id = m.candidate_id
+      QUALIFY row_number() OVER (PARTITION BY m.user_id ORDER BY n DESC, candidate_id) <= 10)
+SELECT h.user_id, count(*)::BIGINT AS hidden, count(r.user_id)::BIGINT AS found
+FROM h LEFT JOIN r USING (user_id, friend_id) WHERE hidden GROUP BY h.user_id"""

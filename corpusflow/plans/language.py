@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import classify as NB
 from corpusflow.operators import text as X
+from corpusflow.session import materialize
 from corpusflow.sources.lines import file_lines
 from corpusflow.sources.tables import read_table
 
@@ -36,3 +37,11 @@ def file_language_id(spark: SparkSession, tables: str) -> DataFrame:
     return pred.select(F.col("doc").alias("file_id"), F.col("label").alias("lang"))
 
 
+def word_count_by_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Case-sensitive word counts per predicted language of the files.
+
+    Languages are predicted once, and only their one row per file meets the lines.
+    """
+    languages = materialize(file_language_id(spark, tables), "file-languages")
+    lines = file_lines(read_table(spark, tables, "text_files", "file_id", "body"), "file_id")
+    return X.word_count(lines.join(languages, "file_id"), ["lang"])
