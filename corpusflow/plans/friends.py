@@ -102,6 +102,12 @@ def degrees_of_separation(spark: SparkSession, tables: str, source: int = 1) ->
     return GI.hop_distances(undirected, verts, source)
 
 
+def friend_reach(spark: SparkSession, tables: str, most_hops: int = 4) -> DataFrame:
+    """About how many people each user reaches within one to ``most_hops`` steps of friendship."""
+    undirected, verts = graph(spark, tables)
+    return GI.reach(undirected, verts, most_hops)
+
+
 def friend_pagerank(spark: SparkSession, tables: str, damping: float = 0.85) -> DataFrame:
     """PageRank of every vertex of the undirected friendship graph."""
     undirected, verts = graph(spark, tables)

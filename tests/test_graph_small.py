@@ -181,3 +181,19 @@ def test_community_labels_stay_in_component(spark, sf001):
     assert all(comp[labels[v]] == comp[v] for v in labels)
     lonely = {r.user_id for r in verts.join(undirected.withColumnRenamed("src", "user_id"), "user_id", "left_anti").collect()}
     assert all(labels[v] == v for v in lonely)
+
+
+def test_reach_is_within_five_percent(spark, sf001):
+    undirected, verts = friends.graph(spark, sf001)
+    near: dict[int, set[int]] = {r.user_id: {r.user_id} for r in verts.collect()}
+    for r in undirected.collect():
+        near[r.src].add(r.dst)
+    want, seen = {}, {v: {v} for v in near}
+    for hops in range(1, 5):
+        seen = {v: set().union(*(near[u] for u in some)) for v, some in seen.items()}
+        want |= {(v, hops): len(some) for v, some in seen.items()}
+    got = {(r.user_id, r.hops): r.reach for r in friends.friend_reach(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for hops in range(1, 5):
+        close = [abs(got[k] - want[k]) <= 0.05 * want[k] for k in want if k[1] == hops]
+        assert sum(close) >= 0.99 * len(close)
