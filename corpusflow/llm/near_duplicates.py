@@ -8,9 +8,11 @@ sparse region a neighbour may share three components, in a crowd of loosely simi
 only close ones, sharing many, end up side by side.  Every proposal is confirmed on the full
 sets, and confirmed links are closed into components.
 
-Work per document in this search is fixed (orders x neighbours), so a group of any size adds
-rows in proportion to its members.  A range partition holds rows of one or more orders and is
-as large as any other, however common a prefix is.
+Only documents with company in some short prefix are searched closely, and twice: first each
+row proposes the next one, which joins most groups, then rows further on that are still in other
+components.  So a group of copies adds a few rows for each of its members, not one for each pair.
+A range partition holds rows of one or more orders and is as large as any other, however common a
+prefix is.
 
 Where many texts share a long passage, others can stand between two near copies in every order.
 Rows whose company goes on beyond their reach or their partition are therefore compared once
@@ -35,7 +37,7 @@ from corpusflow.sources.tables import read_table
 
 SHINGLE = 5
 COMPONENTS = 64  # of 16 bits each, used for sorting
-EXTRA = 128  # of 8 bits each, used only to estimate similarity
+SKETCH = 640  # of 4 bits each, used only to estimate similarity
 ORDERS = 24
 PREFIX = 10
 REACH = 24
@@ -43,7 +45,7 @@ LEAST_PREFIX = 3
 BUCKETS = 1 << 18  # of shingles, to tell rare ones from common ones
 HOLDERS = 1000  # rows of one shingle that a task compares with all others
 
-_FACTORS = W.mix(np.arange(1, COMPONENTS + EXTRA + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = W.mix(np.arange(1, COMPONENTS + SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -53,14 +55,19 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         yield first, last, values, sizes
 
 
+def _smallest(values: np.ndarray, sizes: np.ndarray, factors: np.ndarray, bits: int) -> np.ndarray:
+    """A row per set, with ``bits`` bits of its smallest shingle under each of the shuffles ``factors``."""
+    out = np.empty((len(sizes), len(factors)), np.uint16)
+    for k, factor in enumerate(factors):
+        # mixed first, since the minimum of a long text has only zeros in its upper bits
+        out[:, k] = W.mix(W.per_row(np.minimum, values * factor, sizes)) >> np.uint64(64 - bits)
+    return out
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, values, sizes in _sets(batch.column(1)):
-            signature = np.empty((last - first, COMPONENTS + EXTRA), ">u2")
-            for k, factor in enumerate(_FACTORS):
-                # mixed first, since the minimum of a long text has only zeros in its upper bits
-                signature[:, k] = W.mix(W.per_row(np.minimum, values * factor, sizes)) >> np.uint64(48)
-            signature = np.concatenate([_octets(signature[:, :COMPONENTS]), signature[:, COMPONENTS:].astype(np.uint8)], axis=1)
+            signature = _octets(_smallest(values, sizes, _FACTORS[:COMPONENTS], 16))
             prints = [W.per_row(np.add, W.mix(values + np.uint64(k)), sizes).view(np.int64) for k in (1, 2)]
             width = np.full(last - first, signature.shape[1])
             yield pa.RecordBatch.from_arrays(
@@ -75,21 +82,17 @@ def _octets(rows: np.ndarray) -> np.ndarray:
 
 
 def _orders(depth: int):
-    """Every signature once per component order: the order's number, then ``depth`` components.
-
-    Whole signatures also carry their extra components at the end.
-    """
+    """Every signature once per component order: the order's number, ``depth`` components, then the sketch if there is one."""
 
     def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = len(batch)
-            octets = _matrix(batch.column(1))
-            signature = np.ascontiguousarray(octets[:, : 2 * COMPONENTS]).view(">u2")
-            extra = octets[:, 2 * COMPONENTS :] if depth == COMPONENTS else octets[:, :0]
+            signature = _matrix(batch.column(2)).view(">u2")
+            sketch = [_matrix(x) for x in batch.columns[3:]]
             for order in range(ORDERS):
                 picked = (order * 5 + np.arange(depth) * (2 * order + 1)) % COMPONENTS
-                key = np.concatenate([_octets(np.full((n, 1), order)), _octets(signature[:, picked]), extra], axis=1)
-                yield pa.RecordBatch.from_arrays([W.binary_rows(key.ravel(), np.full(n, key.shape[1])), batch.column(0)], ["key", "id"])
+                key = np.concatenate([_octets(np.full((n, 1), order)), _octets(signature[:, picked]), *sketch], axis=1)
+                yield pa.RecordBatch.from_arrays([W.binary_rows(key.ravel(), np.full(n, key.shape[1])), *batch.columns[:2]], ["key", "id", "component"])
 
     return permute
 
@@ -99,16 +102,16 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def _agreement(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Share of equal components in pairs of whole keys."""
-    split = 2 + 2 * COMPONENTS
-    equal = one == two
-    return ((equal[:, 2:split:2] & equal[:, 3:split:2]).sum(axis=1) + equal[:, split:].sum(axis=1)) / (COMPONENTS + EXTRA)
+def _similarity(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Estimated similarity of the sets behind pairs of whole keys, by their sketches."""
+    differ = one[:, -SKETCH // 2 :] ^ two[:, -SKETCH // 2 :]
+    equal = ((differ & 15) == 0).sum(axis=1) + (differ < 16).sum(axis=1)
+    return (16 * equal / SKETCH - 1) / 15  # one in sixteen is equal by chance
 
 
 def _neighbours(reach: int, least: float):
-    """Pairs of sorted rows at most ``reach`` apart that share LEAST_PREFIX components in front
-    and agree in at least ``least`` of all components they hold.
+    """Pairs of sorted rows at most ``reach`` apart that share LEAST_PREFIX components in front, are
+    in different components of the graph, and are about as similar as ``least`` or more.
 
     A row that may share as many with rows beyond its reach or its partition is paired with itself.
     """
@@ -118,14 +121,14 @@ def _neighbours(reach: int, least: float):
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, top, seen = None, np.zeros(0, np.int64), None, 0
+        keys, ids, groups, top, seen = None, np.zeros(0, np.int64), np.zeros(0, np.int64), None, 0
         for batch in batches:
             if not len(batch):
                 continue
             fresh, matrix = len(ids), _matrix(batch.column(0))
             top = matrix[0, front].copy() if top is None else top
             keys = matrix if keys is None else np.concatenate([keys, matrix])
-            ids = np.concatenate([ids, batch.column(1).to_numpy()])
+            ids, groups = (np.concatenate([x, batch.column(k).to_numpy()]) for k, x in ((1, ids), (2, groups)))
             if seen <= reach:
                 first = slice(fresh, fresh + reach + 1 - seen)
                 cut = ids[first][(keys[first, front] == top).all(axis=1)]
@@ -140,11 +143,13 @@ def _neighbours(reach: int, least: float):
                     cut = np.unique(ids[np.concatenate([a, b])])
                     yield pairs(cut, cut)
                     break
+                apart = groups[a] != groups[b]
+                a, b = a[apart], b[apart]
                 if least:
-                    good = _agreement(keys[a], keys[b]) >= least
+                    good = _similarity(keys[a], keys[b]) >= least
                     a, b = a[good], b[good]
                 yield pairs(ids[a], ids[b])
-            keys, ids = keys[-reach - 1 :], ids[-reach - 1 :]
+            keys, ids, groups = keys[-reach - 1 :], ids[-reach - 1 :], groups[-reach - 1 :]
         if keys is not None:
             cut = ids[(keys[:, front] == keys[-1, front]).all(axis=1)]
             yield pairs(cut, cut)
@@ -155,7 +160,10 @@ def _neighbours(reach: int, least: float):
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, values, sizes in _sets(batch.column(1)):
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), W.binary_rows(values, sizes)], ["id", "shingles"])
+            sketch = _smallest(values, sizes, _FACTORS[COMPONENTS:], 4).astype(np.uint8)
+            sketch = (sketch[:, ::2] << 4) | sketch[:, 1::2]
+            width = np.full(last - first, sketch.shape[1])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), W.binary_rows(values, sizes), W.binary_rows(sketch.ravel(), width)], ["id", "shingles", "sketch"])
 
 
 def _linked(percent: int):
@@ -171,22 +179,10 @@ def _linked(percent: int):
     return keep
 
 
-def _sorted_neighbours(signatures: DataFrame, depth: int, reach: int, least: float) -> DataFrame:
-    ordered = signatures.select("id", "signature").mapInArrow(_orders(depth), "key binary, id long")
-    return ordered.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(_neighbours(reach, least), "a long, b long")
-
-
-def candidate_pairs(signatures: DataFrame, least: float) -> DataFrame:
-    """Distinct pairs ``(a, b)``, a < b, of ``signatures(id, signature)`` worth confirming, and
-    a pair ``(a, a)`` for every row that may have partners which the search didn't reach.
-
-    Short prefixes first find the rows that have company at all.  Only those are sorted again by
-    their whole signatures, and look further along each order.
-    """
-    company = _sorted_neighbours(signatures, PREFIX, 1, 0.0)
-    company = materialize(company.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "with-company")
-    crowd = materialize(signatures.join(company, "id", "left_semi"), "crowd")
-    return _sorted_neighbours(crowd, COMPONENTS, REACH, least).distinct()
+def _sorted_neighbours(rows: DataFrame, depth: int, reach: int, least: float) -> DataFrame:
+    """Pairs ``(a, b)``, a <= b, of ``rows(id, component, signature[, sketch])``, as ``_neighbours`` finds them."""
+    ordered = rows.mapInArrow(_orders(depth), "key binary, id long, component long")
+    return ordered.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(_neighbours(reach, least), "a long, b long").distinct()
 
 
 def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,17 +279,25 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     full = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["print1", "print2", "n_shingles"]
     classes = materialize(full.groupBy(same).agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "equal-sets")
-    # the agreement falls four standard deviations short of the similarity less than once in 10,000 pairs
-    share = percent / 100
-    pairs = materialize(candidate_pairs(classes, share - 4 * (share * (1 - share) / (COMPONENTS + EXTRA)) ** 0.5), "candidate-pairs")
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-documents")
-    sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "id long, shingles binary"), "shingle-sets").dropDuplicates(["id"])
+    company = _sorted_neighbours(classes.select("id", F.col("id").alias("component"), "signature"), PREFIX, 1, 0.0)
+    company = materialize(company.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "with-company")
+    sets = texts.withColumnRenamed("doc_id", "id").join(company, "id", "left_semi").mapInArrow(_full_sets, "id long, shingles binary, sketch binary")
+    sets = materialize(sets.dropDuplicates(["id"]), "shingle-sets")
+    crowd = materialize(classes.join(sets.select("id", "sketch"), "id").select("id", "signature", "sketch"), "crowd")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
         return materialize(both.select("a", "b", "one", "two").mapInArrow(_linked(percent), "a long, b long"), name)
 
-    links = confirmed(pairs.where("a < b"), "links")
+    # the estimate falls four standard deviations short of the similarity less than once in 10,000 pairs
+    equal = (15 * percent / 100 + 1) / 16
+    least = percent / 100 - 4 * 16 / 15 * (equal * (1 - equal) / SKETCH) ** 0.5
+    nearest = _sorted_neighbours(crowd.select("id", F.col("id").alias("component"), "signature", "sketch"), COMPONENTS, 1, least)
+    links = confirmed(materialize(nearest.where("a < b"), "nearest-pairs"), "nearest-links")
+    known = materialize(_components(links), "known-components")
+    grouped = crowd.join(known, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "signature", "sketch")
+    pairs = materialize(_sorted_neighbours(grouped, COMPONENTS, REACH, least), "candidate-pairs")
+    links = links.union(confirmed(pairs.where("a < b"), "links"))
     components = materialize(_components(links), "components")
     crowd = pairs.where("a = b").select(F.col("a").alias("id")).join(components, "id", "left").join(sets, "id")
     crowd = materialize(crowd.select("id", F.coalesce("component", "id").alias("component"), "shingles"), "crowd-sets")
