@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,8 @@ from corpusflow.sources.tables import read_table
 
 # How the byte-pair vocabulary expects text to be split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The splitting pattern fails on white space that goes on for about a million characters.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 CHUNK_TOKENS = 1 << 22
 KNOWN_PIECES = 1 << 19
 
@@ -39,7 +42,14 @@ class Encoder(dict):
         self.codec = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.codec.encode_ordinary(text), self.kind).tobytes()
+        """Ids of a text.  Long white space is merged on its own, but for a last character that goes with the next word."""
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.codec.encode_ordinary(text[start : run.start()])
+            ids += self.codec._encode_single_piece(text[run.start() : end])
+            start = end
+        return np.array(ids + self.codec.encode_ordinary(text[start:]), self.kind).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._ids(piece)

@@ -168,3 +168,32 @@ def test_budgets_go_to_siblings_before_other_branches(spark, documents, texts, n
     assert taken.agg(F.sum(F.col("n_words") * F.col("copies"))).first()[0] <= sum(len(words(t)) for _, t in texts)
     assert mixed_documents(documents).columns == documents.columns
     assert mixed_selection(nothing).count() == 0
+
+
+def test_long_white_space_keeps_its_tokens():
+    encoder = P.Encoder(P.read_ranks())
+    texts = [f"one{space * n}{end}" for space in (" ", "\n", "\t \xa0", "\r\n") for n in (9_999, 10_000, 10_001) for end in ("", "two", " two", ".\n")]
+    ids = [encoder.encode(t) for t in texts]
+    assert [np.frombuffer(i, encoder.kind)[:-1].tolist() for i in ids] == [encoder.codec.encode_ordinary(t) for t in texts]
+    for text in (" " * 2_000_000 + "x", "x" + "\n" * 2_000_000):
+        assert encoder.codec.decode(np.frombuffer(encoder.encode(text), encoder.kind)[:-1].tolist()) == text
+
+
+def test_a_group_of_near_copies_adds_pairs_in_proportion(spark, monkeypatch):
+    """Copies of one text with a few words of their own; the pairs to confirm are those of both searches."""
+    found, write = {}, near_duplicates.materialize
+
+    def counted(df, name):
+        out = write(df, name)
+        if name in ("nearest-pairs", "candidate-pairs"):
+            found[name] = out.where("a < b").count()
+        return out
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    pairs, base = [], made_up_text(1, 200).split()
+    for size in (200, 400):
+        rows = [(k, " ".join([*base[: k % 190], f"own{k}", *base[k % 190 + 1 :]])) for k in range(size)]
+        got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).where("kept").count()
+        assert got == 1
+        pairs.append(sum(found.values()))
+    assert pairs[1] <= 2.2 * pairs[0] <= 2.2 * 30 * 200
