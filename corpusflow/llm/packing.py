@@ -43,6 +43,8 @@ class Encoder(dict):
 
     def _ids(self, text: str) -> bytes:
         """Ids of a text.  Long white space is merged on its own, but for a last character that goes with the next word."""
+        if len(text) < 10_000:
+            return np.array(self.codec.encode_ordinary(text), self.kind).tobytes()
         ids, start = [], 0
         for run in LONG_SPACE.finditer(text):
             end = run.end() - (run.end() < len(text))
