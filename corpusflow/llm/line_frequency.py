@@ -93,11 +93,12 @@ def _measured(documents: DataFrame, host: str) -> DataFrame:
     ).withColumn("content", F.xxhash64(F.transform("entries", lambda e: e["line"])))
 
 
-def judged_documents(documents: DataFrame, host: str = "source", most_documents: int = 10, least_left: float = 0.1, least_line_words: int = 4) -> DataFrame:
+def judged_documents(documents: DataFrame, host: str = "source", most_documents: int = 10, least_left: float = 0.1, short_line_words: int = 3, short_share: float = 0.2, long_share: float = 1e-5) -> DataFrame:
     """Measures and verdict of every document.
 
-    A line of ``least_line_words`` words or more is frequent if over ``most_documents`` different
-    texts of its host hold it.  ``kept`` is false for texts of fewer than 20 words, texts with over
+    A line is frequent if over ``most_documents`` different texts of its host hold it, and more than
+    the share ``long_share`` of them all.  Lines of up to ``short_line_words`` words recur by chance or as
+    headings, so they need the share ``short_share``, as menus and footers have.  ``kept`` is false for texts of fewer than 20 words, texts with over
     30 % of their words in repeated windows (``base_failed``) and texts that keep less than the
     share ``least_left`` of their words once frequent lines are gone.  A null text has no words; a
     null host is a host of its own; repeated rows each get the same verdict.
@@ -107,9 +108,11 @@ def judged_documents(documents: DataFrame, host: str = "source", most_documents:
     ``removed``, the hashes of the document's frequent lines (null if none).
     """
     measured = materialize(_measured(documents, host), "line-measures")
-    lines = measured.select("row", "host", "content", F.explode("entries").alias("e")).select("row", "host", "content", "e.line", "e.n").where(F.col("n") >= least_line_words)
-    counted = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("found_in"))
-    frequent = materialize(counted.where(F.col("found_in") > most_documents).select("host", "line"), "frequent-lines")
+    lines = measured.select("row", "host", "content", F.explode("entries").alias("e")).select("row", "host", "content", "e.line", "e.n")
+    counted = lines.groupBy("host", "line", "n").agg(F.count_distinct("content").alias("found_in")).where(F.col("found_in") > most_documents)
+    hosts = measured.groupBy("host").agg(F.count_distinct("content").alias("texts"))
+    share = F.when(F.col("n") <= short_line_words, short_share).otherwise(long_share)
+    frequent = materialize(counted.join(hosts, "host").where(F.col("found_in") > share * F.col("texts")).select("host", "line"), "frequent-lines")
     lost = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("n").alias("n_removed_words"), F.collect_set("line").alias("removed"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     gone = F.coalesce("n_removed_words", F.lit(0).cast("long"))

@@ -91,6 +91,15 @@ def test_quality_measures_and_frequent_lines(spark, documents, texts, nothing):
     assert judged_documents(nothing).count() == 0
 
 
+def test_short_lines_of_most_documents_are_removed(spark, texts):
+    """Menu lines go; a heading that only some documents of the host share stays."""
+    rows = [(k, "\n".join(["Home", *(["Summary"] if k % 9 == 0 else []), made_up_text(500 + k, 60), "All rights reserved"])) for k in range(100)]
+    menus = [(200 + k, "\n".join(["Home", "All rights reserved"] * 12 + [f"page {k}"])) for k in range(3)]
+    table = spark.createDataFrame(rows + menus, "doc_id long, text string").selectExpr("*", "'a' as source")
+    got = {r["doc_id"]: r["text"] for r in cleaned_documents(table).collect()}
+    assert got == {k: "\n".join([*(["Summary"] if k % 9 == 0 else []), made_up_text(500 + k, 60)]) for k in range(100)}
+
+
 def test_leaks_are_found_reworded_and_exact(spark, documents, texts, nothing):
     item = " ".join(words(texts[20][1])[60:90])
     other = words(texts[21][1])[30:70]
