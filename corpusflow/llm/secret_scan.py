@@ -1,7 +1,7 @@
 """Secret scan: a random forest that tells credentials from other long strings.
 
-Every word of 16 or more key-like characters with a digit among them is a finding.  Most findings
-are harmless: numbers, addresses, file names, checksums in paths.  The forest judges each by its
+Every run of 16 or more key-like characters with a digit among them is a finding, however many one
+word holds, and so is any value of six or more characters that is assigned to a credential's name.  Most findings are harmless: numbers, addresses, file names, checksums in paths.  The forest judges each by its
 length, its changes between letters, capitals and digits, how much of it is ordinary words, whether
 it sits in a path, and the words around it.  Ordinary words are letter runs that also occur as words
 of the corpus.
@@ -19,10 +19,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.line_frequency import text_words
+from corpusflow.llm.line_frequency import let, text_words
 from corpusflow.session import materialize
 
-CANDIDATE = r"^(.*?)([A-Za-z0-9+/_\-]{16,}=*)(.*)$"
+PIECE = r"[A-Za-z0-9+/_\-]+=*|[^A-Za-z0-9+/_\-]+"
+LONG_RUN = r"^(?=.*[0-9])[A-Za-z0-9+/_\-]{16,}=*$"
+CREDENTIAL = r"(?i)(?:secret|token|passw|pwd|pass.?phrase|api.?key|access.?key|private.?key|credential)[A-Za-z0-9_\-]*[\"'`]?"
+PLAIN = r"[^\"'`,;&<>(){}\[\]]{6,}"
+ASSIGNED = rf"({CREDENTIAL}[=:][\"'`]?)({PLAIN})([\"'`]?)"
+NAME_ENDS = rf"{CREDENTIAL} ?[=:]$"
+HOLDS_RUN = r"(?=[A-Za-z0-9+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
+NEAR = 4  # pieces of a word that count as a finding's surroundings
 NAMES = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|private|credential|bearer|auth)"
 PATHS = r"(?i)(://|/[^/]*/|\\|\.(com|org|net|html?|png|jpe?g|js|css|py|txt|pdf)\b|commit|sha1|sha256|md5|checksum|uuid|build|version)"
 FEATURES = ["length", "changes", "digits", "capitals", "hex", "covered", "in_path", "named", "assigned", "quoted", "symbols"]
@@ -33,16 +40,38 @@ LEAST_PART = 4
 def _findings(texts: DataFrame, keep: list[str]) -> DataFrame:
     """Findings of ``texts`` with the words around them; ``keep`` columns are carried along."""
 
-    def around(words: Column) -> Column:
+    def finding(place: Column, value: Column, before: Column, after: Column) -> Column:
+        return F.struct(place.cast("long").alias("place"), value.alias("finding"), before.alias("before"), after.alias("after"))
+
+    def found(words: Column) -> Column:
         near = lambda i, k: F.when(i + k >= 0, F.coalesce(F.get(words, i + k), F.lit(""))).otherwise("")
-        spots = F.transform(words, lambda w, i: F.when((F.length(w) >= 16) & w.rlike(r"[0-9]") & w.rlike(CANDIDATE), F.struct(
-            i.cast("long").alias("place"), w.alias("word"), F.concat_ws(" ", near(i, -2), near(i, -1)).alias("before"), near(i, 1).alias("after"))))
-        return F.filter(spots, lambda s: s.isNotNull())
+
+        def runs(w: Column, i: Column) -> Column:
+            def spots(pieces: Column) -> Column:
+                beside = lambda j, steps: F.concat(*[F.when(j + k >= 0, F.coalesce(F.get(pieces, j + k), F.lit(""))).otherwise("") for k in steps])
+                before = lambda j: F.concat_ws(" ", F.when(j < NEAR, F.concat_ws(" ", near(i, -2), near(i, -1))), beside(j, range(-NEAR, 0)))
+                after = lambda j: F.concat_ws(" ", beside(j, range(1, NEAR + 1)), F.when(j + NEAR >= F.size(pieces), near(i, 1)))
+                return F.transform(pieces, lambda x, j: F.when((F.length(x) >= 16) & x.rlike(LONG_RUN), finding(i, x, before(j), after(j))))
+
+            return let(F.regexp_extract_all(w, F.lit(PIECE), F.lit(0)), spots)
+
+        def values(w: Column, i: Column) -> Column:
+            group = lambda k: F.regexp_extract_all(w, F.lit(ASSIGNED), F.lit(k))
+            inside = F.transform(F.arrays_zip(group(1).alias("name"), group(2).alias("value"), group(3).alias("end")), lambda v: finding(i, v["value"], v["name"], v["end"]))
+            following = rf"^([\"'`]?)({PLAIN})([\"'`]?)"
+            cut = lambda k: F.regexp_extract(near(i, 1), following, k)
+            name = F.concat_ws(" ", near(i, -1), w)
+            next_word = F.when(name.rlike(NAME_ENDS) & near(i, 1).rlike(following), finding(i + 1, cut(2), F.concat(name, F.lit(" "), cut(1)), cut(3)))
+            return F.filter(F.concat(inside, F.array(next_word)), lambda v: ~v["finding"].rlike(HOLDS_RUN))
+
+        none = F.array().cast("array<struct<place:bigint,finding:string,before:string,after:string>>")
+        spots = F.transform(words, lambda w, i: F.concat(
+            F.when((F.length(w) >= 16) & w.rlike("[0-9]"), runs(w, i)).otherwise(none),
+            F.when(w.contains("=") | w.contains(":"), values(w, i)).otherwise(none)))
+        return F.filter(F.flatten(F.filter(spots, lambda s: F.size(s) > 0)), lambda s: s.isNotNull())
 
     words = texts.select(*keep, text_words(F.col("text")).alias("words"))
-    found = words.select(*keep, F.explode(around(F.col("words"))).alias("f")).select(*keep, "f.*")
-    cut = lambda k: F.regexp_extract("word", CANDIDATE, k)
-    return found.select(*keep, "place", cut(2).alias("finding"), F.concat_ws(" ", "before", cut(1)).alias("before"), F.concat_ws(" ", cut(3), "after").alias("after"))
+    return words.select(*keep, F.explode(found(F.col("words"))).alias("f")).select(*keep, "f.*")
 
 
 def _parts(finding: Column) -> Column:

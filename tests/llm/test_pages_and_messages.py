@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from corpusflow.llm.html_text import Page, chosen, extracted_text, train_node_trees
-from corpusflow.llm.quotations import linked_conversations
-from corpusflow.llm.secret_scan import scanned_secrets, train_forest
+from corpusflow.llm.quotations import linked_conversations, threaded_conversations
+from corpusflow.llm.secret_scan import _findings, scanned_secrets, train_forest
 from corpusflow.llm.url_filter import judged_urls, train_url_model
 
 from .conftest import made_up_text
@@ -77,3 +77,32 @@ def test_quotes_link_replies(spark):
         (3, "Or later.", 0, 0, 1), (4, "What?", None, 4, 0), (0, "Elsewhere", None, 0, 0), (None, "", None, None, 0),
     ]
     assert linked_conversations(messages.where("false")).count() == 0
+
+
+def test_quotes_link_to_the_latest_writer_of_the_whole_passage(spark, monkeypatch):
+    """An invented exchange with repeated lines, over turns that lie in several blocks."""
+    said = {1: "Yes", 3: "Yes", 4: "> Yes\nGood", 5: "One\nTwo\nThree", 6: "Two", 7: "> One\n> Two\nWhich?", 8: "> Two\nThat.", 9: "Three\nOne", 10: "> Two\n> Three\nBoth", 11: "> yes\n>> Yes\nFine"}
+    messages = spark.createDataFrame([(1, t, "user", x) for t, x in said.items()], "conv_id long, turn int, role string, text string")
+    for block in (4096, 3):
+        monkeypatch.setattr("corpusflow.llm.quotations.BLOCK_TURNS", block)
+        got = {r["turn"]: r["parent_turn"] for r in linked_conversations(messages).collect()}
+        assert got == {1: None, 3: None, 4: 3, 5: None, 6: None, 7: 5, 8: 6, 9: None, 10: 5, 11: 3}
+    threads = {r["root_turn"]: [m["turn"] for m in r["messages"]] for r in threaded_conversations(messages).collect()}
+    assert threads == {1: [1], 3: [3, 4, 11], 5: [5, 7, 10], 6: [6, 8], 9: [9]}
+    monkeypatch.setattr("corpusflow.llm.quotations.ROW_MESSAGES", 2)
+    split = threaded_conversations(messages.unionByName(messages.where("turn = 4"))).where("root_turn = 3").orderBy("from_turn", "part").collect()
+    assert [m["turn"] for r in split for m in r["messages"]] == [3, 4, 4, 11]
+
+
+def test_every_key_of_a_word_and_short_passwords_are_findings(spark):
+    """The credentials are invented for the test."""
+    hexes = "0f" * 9, "a1b2c3d4e5" * 4
+    texts = [
+        f'{{"id":"{hexes[0]}","token":"{hexes[1]}"}}', "login password=Xk9!vq2Lp now", 'passwd: "hunter-two" and', "API_KEY = abcdefgh", "author: somebody-else a=b",
+        f"AWS_SECRET_ACCESS_KEY={hexes[1]}", "{" * 3 + ",".join(f"k{k}:{k:020d}" for k in range(3000)), None, "",
+    ]
+    found = _findings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"]).collect()
+    values = lambda k: [(r["place"], r["finding"]) for r in found if r["doc_id"] == k]
+    assert values(0) == [(0, hexes[0]), (0, hexes[1])] and [r["before"].endswith('token":"') for r in found if r["doc_id"] == 0] == [False, True]
+    assert values(1) == [(1, "Xk9!vq2Lp")] and values(2) == [(1, "hunter-two")] and values(3) == [(2, "abcdefgh")] and values(4) == []
+    assert values(5) == [(0, hexes[1])] and len(values(6)) == 3000 and values(7) == values(8) == []
