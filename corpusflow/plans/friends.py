@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions import graph as GF
 from corpusflow.operators import graph as G
 from corpusflow.operators import graph_iterative as GI
-from corpusflow.operators.keyed import top_n_per_key
+from corpusflow.operators.keyed import ranked_list, top_n_per_key
 from corpusflow.session import materialize, work_folder
 from corpusflow.sources import text_folders as io
 from corpusflow.sources.tables import read_table
@@ -156,6 +156,22 @@ def friend_recommendation_recall(spark: SparkSession, tables: str, n: int = 10)
     return hidden.groupBy("user_id").agg(F.count("*").alias("hidden"), F.count("found").alias("found"))
 
 
+def random_walk_recommendations(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """The ``n`` non-friends that random walks from each user meet most: ``(user_id, recommendations)``.
+
+    Unlike mutual friends, walks also find people further away, and a friend shared with a hub counts
+    little.  Every user with a valid line has a row, '' if walks meet nobody new.
+    """
+    ok = valid(spark, tables)
+    edges, people = materialize(G.listed_edges(ok), "friend_edges"), materialize(G.users(ok), "users")
+    scores = GI.random_walk_scores(edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst")), people)
+    candidates = scores.withColumnRenamed("at", "friend_id").where("user_id <> friend_id").join(edges, ["user_id", "friend_id"], "left_anti")
+    candidates = candidates.join(people.withColumnRenamed("user_id", "friend_id"), "friend_id", "left_semi")
+    best = top_n_per_key(candidates, ["user_id"], [F.col("score").desc(), F.col("friend_id").asc()], n)
+    lists = ranked_list(best, ["user_id"], "friend_id", "rank", "recommendations")
+    return people.join(lists, "user_id", "left").select("user_id", F.coalesce("recommendations", F.lit("")).alias("recommendations"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _LISTS_SQL = rf"""

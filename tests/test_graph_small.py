@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,3 +198,25 @@ def test_reach_is_within_five_percent(spark, sf001):
     for hops in range(1, 5):
         close = [abs(got[k] - want[k]) <= 0.05 * want[k] for k in want if k[1] == hops]
         assert sum(close) >= 0.99 * len(close)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_random_walks_find_nine_tenths_of_the_best(spark, request, tables):
+    """Against the exact shares of all users, found by many steps over the whole graph."""
+    folder = request.getfixturevalue(tables)
+    ok = friends.valid(spark, folder)
+    people = [r.user_id for r in G.users(ok).collect()]
+    edges = [(r.user_id, r.friend_id) for r in G.listed_edges(ok).collect()]
+    number = {v: k for k, v in enumerate(dict.fromkeys(people + [f for _, f in edges]))}
+    step = np.zeros((len(number), len(number)))
+    for u, f in edges:
+        step[number[u], number[f]] = 1
+    known = step[: len(people), : len(people)] + np.eye(len(people)) > 0
+    step /= np.maximum(step.sum(1, keepdims=True), 1)
+    shares = np.linalg.inv(np.eye(len(number)) - 0.85 * step)[: len(people)]
+    shares /= shares.sum(1, keepdims=True)
+    shares = np.where(known, 0, shares[:, : len(people)])
+    got = {r.user_id: [int(x) for x in r.recommendations.split(",") if x] for r in friends.random_walk_recommendations(spark, folder).collect()}
+    assert got.keys() == set(people) and all(len(set(x)) == len(x) <= 10 for x in got.values())
+    listed = [shares[number[u], number[c]] for u, some in got.items() for c in some]
+    assert min(listed) > 0 and sum(listed) >= 0.9 * np.sort(shares, 1)[:, -10:].sum()
