@@ -7,8 +7,8 @@ few leading dimensions blur.  Every stretch of every document is compared with t
 length; close ones are then confirmed by the longest common subsequence of words, and by the
 item's answer where the wording was changed more.
 
-Document frequencies cover all documents.  The latent space is fitted on about ``FIT_TEXTS``
-documents, chosen by a hash of their id, and on the benchmark; all documents are searched.
+Document frequencies cover all documents.  The latent space is fitted on all documents and on
+the benchmark; all documents are searched.
 Documents never leave their task; a task holds the latent space and ``ITEM_BLOCK`` items, and
 a larger benchmark takes several passes.
 """
@@ -31,7 +31,7 @@ from corpusflow.sources.tables import read_table
 
 TERMS = 1 << 14
 LATENT = 32
-FIT_TEXTS = 2000
+FIT_ITEMS = 2000
 FIT_WORDS = 32
 ITEM_BLOCK = 1000
 STEP = 4
@@ -288,9 +288,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> Iterator[DataFrame
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text"), answer.cast("string").alias("answer"))
     weights = term_weights(texts)
-    share = max(1, documents.count() // FIT_TEXTS)
-    fitted = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text").union(items.limit(FIT_TEXTS).select("text"))
-    space = latent_space(fitted.coalesce(8), weights)
+    space = latent_space(texts.union(items.limit(FIT_ITEMS).select("text")), weights)
     rows = items.toLocalIterator()
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_ids array<long>"
     while True:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from corpusflow.llm import near_duplicates
+from corpusflow.llm import decontamination, near_duplicates
 from corpusflow.llm import packing as P
 from corpusflow.llm.decontamination import benchmark_leaks, without_leaks
 from corpusflow.llm.hidden_markov import Model, SYMBOLS, forward_scores, text_likelihoods
@@ -206,3 +206,12 @@ def test_a_group_of_near_copies_adds_pairs_in_proportion(spark, monkeypatch):
         assert got == 1
         pairs.append(sum(found.values()))
     assert pairs[1] <= 2.2 * pairs[0] <= 2.2 * 30 * 200
+
+
+def test_latent_space_is_fitted_on_every_text(spark, monkeypatch):
+    fitted, fit = [], decontamination.latent_space
+    monkeypatch.setattr(decontamination, "latent_space", lambda texts, weights: fitted.append(texts.count()) or fit(texts, weights))
+    documents = spark.range(4100).selectExpr("id as doc_id", "concat('some words of document ', id) as text")
+    items = spark.range(100).selectExpr("id as item_id", "concat('a benchmark item of number ', id) as text")
+    next(decontamination.find_leaks(documents, items))
+    assert fitted == [4100 + 100]
