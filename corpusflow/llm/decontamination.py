@@ -31,7 +31,6 @@ from corpusflow.sources.tables import read_table
 
 TERMS = 1 << 14
 LATENT = 32
-FIT_ITEMS = 2000
 FIT_WORDS = 32
 ITEM_BLOCK = 1000
 STEP = 4
@@ -288,7 +287,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> Iterator[DataFrame
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text"), answer.cast("string").alias("answer"))
     weights = term_weights(texts)
-    space = latent_space(texts.union(items.limit(FIT_ITEMS).select("text")), weights)
+    space = latent_space(texts.union(items.select("text")), weights)
     rows = items.toLocalIterator()
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_ids array<long>"
     while True:

@@ -212,6 +212,6 @@ def test_latent_space_is_fitted_on_every_text(spark, monkeypatch):
     fitted, fit = [], decontamination.latent_space
     monkeypatch.setattr(decontamination, "latent_space", lambda texts, weights: fitted.append(texts.count()) or fit(texts, weights))
     documents = spark.range(4100).selectExpr("id as doc_id", "concat('some words of document ', id) as text")
-    items = spark.range(100).selectExpr("id as item_id", "concat('a benchmark item of number ', id) as text")
+    items = spark.range(2100).selectExpr("id as item_id", "concat('a benchmark item of number ', id) as text")
     next(decontamination.find_leaks(documents, items))
-    assert fitted == [4100 + 100]
+    assert fitted == [4100 + 2100]
