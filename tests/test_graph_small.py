@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import graph as G
 from corpusflow.operators import graph_iterative as GI
+from corpusflow.operators import reach as R
 from corpusflow.plans import friends
 
 # Adjacency lines of a made-up graph, with the defects exported lists carry: a user
@@ -200,6 +201,16 @@ def test_reach_is_within_five_percent(spark, sf001):
         assert sum(close) >= 0.99 * len(close)
 
 
+def test_sets_sent_along_edges_stay_small():
+    """Small sets are exact, and one of any size takes less than half a byte a register."""
+    hashes = np.random.default_rng(5).integers(0, 2**32, 300_000, np.uint32)
+    parts = [(False, part.tobytes()) for part in hashes.reshape(-1, 50)]
+    assert R._union([parts[0], parts[1], parts[0]], 13)[::2] == (False, 100)
+    halves = [(many, seen) for many, seen, _ in (R._union(parts[:4500], 13), R._union(parts[2000:], 13))]
+    assert all(many and len(seen) < 2**12 for many, seen in halves)
+    assert abs(R._union(halves, 13)[2] - 300_000) < 0.05 * 300_000
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_random_walks_find_nine_tenths_of_the_best(spark, request, tables):
     """Against the exact shares of all users, found by many steps over the whole graph."""
