@@ -79,6 +79,20 @@ def test_recommendations_example(spark, lines):
         assert got == ",".join(map(str, best)), u
 
 
+@pytest.mark.parametrize("hub_size", [3, 8, 15])
+def test_candidates_through_hubs_equal_counting_all_pairs(spark, hub_size):
+    """Users list some hubs, each other and few others; hubs are counted without pairing their members."""
+    draw = np.random.default_rng(3)
+    lists = {u: {int(f) for f in {*draw.integers(0, 60, 3), *draw.choice(5, draw.integers(0, 4))}} - {u} for u in range(60)}
+    listed = spark.createDataFrame([(u, f) for u, some in lists.items() for f in some], "user_id long, friend_id long")
+    got = {(r.user_id, r["rank"]): (r.candidate_id, r.n) for r in G.best_candidates(listed, 4, hub_size).collect()}
+    want = {}
+    for u, some in lists.items():
+        scores = [(-len(some & lists[c]), c) for c in lists if c != u and c not in some and some & lists[c]]
+        want |= {(u, k + 1): (c, -m) for k, (m, c) in enumerate(sorted(scores)[:4])}
+    assert got == want
+
+
 def test_two_hop_with_split_groups(spark, lines):
     ok = G.valid_lists(G.parse_lists(lines))
     listed = G.listed_edges(ok)
