@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corpusflow.operators import graph as G
 from corpusflow.operators import graph_iterative as GI
 from corpusflow.operators import reach as R
+from corpusflow.operators.random_walks import random_walk_scores
 from corpusflow.plans import friends
 
 # Adjacency lines of a made-up graph, with the defects exported lists carry: a user
@@ -225,6 +226,23 @@ def test_sets_sent_along_edges_stay_small():
     assert abs(R._union(halves, 13)[2] - 300_000) < 0.05 * 300_000
 
 
+def test_walks_keep_a_few_exact_shares_of_each_user(spark):
+    """On a made-up graph with a vertex that has no friends: however many users walks meet, only the best are kept."""
+    pairs = sorted({(u, (u * k + 1) % 30) for u in range(29) for k in (2, 3, 7) if u != (u * k + 1) % 30})
+    step = np.zeros((30, 30))
+    for u, f in pairs:
+        step[u, f] = 1
+    step /= np.maximum(step.sum(1, keepdims=True), 1)
+    want = sum(np.linalg.matrix_power(0.85 * step, k) for k in range(13))
+    got = np.zeros((30, 30))
+    edges, people = spark.createDataFrame(pairs, "src long, dst long"), spark.range(30).withColumnRenamed("id", "user_id")
+    for r in random_walk_scores(edges, people, most=30).collect():
+        got[r.user_id, r.at] = r.score
+    assert np.allclose(got, want, atol=1e-4)
+    few = random_walk_scores(edges, people, most=4, steps=3).groupBy("user_id").count().collect()
+    assert len(few) == 30 and max(r["count"] for r in few) == 4
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_random_walks_find_nine_tenths_of_the_best(spark, request, tables):
     """Against the exact shares of all users, found by many steps over the whole graph."""
