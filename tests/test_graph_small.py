@@ -14,6 +14,9 @@ from corpusflow.operators import graph_iterative as GI
 from corpusflow.operators import reach as R
 from corpusflow.operators.random_walks import random_walk_scores
 from corpusflow.plans import friends
+from corpusflow.plans.link_prediction import pair_features
+
+from conftest import rows
 
 # Adjacency lines of a made-up graph, with the defects exported lists carry: a user
 # on two lines, a repeated id, a self-loop, a one-sided listing, spaces, a trailing
@@ -94,6 +97,32 @@ def test_candidates_through_hubs_equal_counting_all_pairs(spark, hub_size):
     assert got == want
 
 
+@pytest.fixture
+def paired_groups(monkeypatch):
+    """Sizes of the largest groups whose members are joined with each other."""
+    sizes, join = [], G.member_pairs
+
+    def member_pairs(members, group, *rest, **more):
+        sizes.append(members.groupBy(*group).count().agg(F.max("count")).first()[0] or 0)
+        return join(members, group, *rest, **more)
+
+    monkeypatch.setattr(G, "member_pairs", member_pairs)
+    return sizes
+
+
+def _lists_with_hubs():
+    draw = np.random.default_rng(5)
+    return {u: {int(f) for f in {*draw.integers(0, 60, 3), *draw.choice(4, draw.integers(0, 4), replace=False)}} - {u} for u in range(60)}
+
+
+def test_link_features_through_hubs(spark, paired_groups):
+    listed = spark.createDataFrame([(u, f) for u, some in _lists_with_hubs().items() for f in some], "user_id long, friend_id long")
+    undirected, hidden = G.undirected_edges(listed), spark.createDataFrame([(0, 9), (20, 21), (30, 41)], "a long, b long")
+    got = rows(pair_features(undirected, hidden, hub_size=16))
+    assert max(paired_groups) <= 16
+    assert got == rows(pair_features(undirected, hidden))
+
+
 def test_two_hop_with_split_groups(spark, lines):
     ok = G.valid_lists(G.parse_lists(lines))
     listed = G.listed_edges(ok)
