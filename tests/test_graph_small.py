@@ -115,6 +115,15 @@ def _lists_with_hubs():
     return {u: {int(f) for f in {*draw.integers(0, 60, 3), *draw.choice(4, draw.integers(0, 4), replace=False)}} - {u} for u in range(60)}
 
 
+@pytest.mark.parametrize("known", [True])
+def test_pairs_through_hubs_are_counted_without_joining_their_lists(spark, paired_groups, known):
+    lists = _lists_with_hubs()
+    listed = spark.createDataFrame([(u, f) for u, some in lists.items() for f in some], "user_id long, friend_id long")
+    got = rows((G.mutual_friend_counts if known else G.non_friend_candidates)(listed, hub_size=12))
+    pairs = [(u, c, len(lists[u] & lists[c])) for u, c in itertools.permutations(lists, 2) if known or c not in lists[u]]
+    assert got == rows([p for p in pairs if p[2]]) and max(paired_groups) <= 12
+
+
 def test_link_features_through_hubs(spark, paired_groups):
     listed = spark.createDataFrame([(u, f) for u, some in _lists_with_hubs().items() for f in some], "user_id long, friend_id long")
     undirected, hidden = G.undirected_edges(listed), spark.createDataFrame([(0, 9), (20, 21), (30, 41)], "a long, b long")
