@@ -115,7 +115,7 @@ def _lists_with_hubs():
     return {u: {int(f) for f in {*draw.integers(0, 60, 3), *draw.choice(4, draw.integers(0, 4), replace=False)}} - {u} for u in range(60)}
 
 
-@pytest.mark.parametrize("known", [True])
+@pytest.mark.parametrize("known", [True, False])
 def test_pairs_through_hubs_are_counted_without_joining_their_lists(spark, paired_groups, known):
     lists = _lists_with_hubs()
     listed = spark.createDataFrame([(u, f) for u, some in lists.items() for f in some], "user_id long, friend_id long")
