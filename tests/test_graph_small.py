@@ -210,6 +210,22 @@ def test_iterative_against_brute_force(spark, sf001):
     assert all(abs(ranks[v] - pr[v]) / pr[v] < 1e-4 for v in vs)
 
 
+@pytest.mark.parametrize("job", [GI.core_numbers])
+def test_edges_are_dealt_out_once_for_all_rounds(spark, monkeypatch, job):
+    read, pin = [], GI.Rounds.pin
+    monkeypatch.setattr(GI.Rounds, "pin", lambda self, df, *rest, **more: read.append(df.inputFiles()) or pin(self, df, *rest, **more))
+    undirected = G.undirected_edges(spark.range(9).selectExpr("id user_id", "id + 1 friend_id"))
+    job(undirected, undirected.selectExpr("src user_id").distinct())
+    assert len(read) > 4 and not [f for files in read[2:] for f in files if "/t00000/" in f]
+
+
+def test_core_numbers_of_a_clique_with_a_tail_and_a_lone_user(spark):
+    listed = [(a, b) for a in range(5) for b in range(a)] + [(k, k + 1) for k in range(4, 12)]
+    undirected = G.undirected_edges(spark.createDataFrame(listed, "user_id long, friend_id long"))
+    got = GI.core_numbers(undirected, spark.range(14).withColumnRenamed("id", "user_id"))
+    assert rows(got) == rows([(k, 4 if k < 5 else int(k < 13)) for k in range(14)])
+
+
 def test_triangles_and_common_friends_small(spark, lines):
     ok = G.valid_lists(G.parse_lists(lines))
     listed = G.listed_edges(ok)
