@@ -210,7 +210,7 @@ def test_iterative_against_brute_force(spark, sf001):
     assert all(abs(ranks[v] - pr[v]) / pr[v] < 1e-4 for v in vs)
 
 
-@pytest.mark.parametrize("job", [GI.core_numbers])
+@pytest.mark.parametrize("job", [GI.core_numbers, GI.pagerank, GI.label_propagation])
 def test_edges_are_dealt_out_once_for_all_rounds(spark, monkeypatch, job):
     read, pin = [], GI.Rounds.pin
     monkeypatch.setattr(GI.Rounds, "pin", lambda self, df, *rest, **more: read.append(df.inputFiles()) or pin(self, df, *rest, **more))
